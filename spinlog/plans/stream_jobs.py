@@ -109,3 +109,54 @@ def stream_filter_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed messages that pass the stream's validity filter (batch read)."""
     use_utc(spark)
     return filter_valid(parse_listens(read_messages(spark, table_path(data_dir, "listen_messages"))))
+
+
+# ---- DuckDB statements of the queries whose result is fixed by the topic ----
+
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+_PARSED_CTE = f"""WITH m AS (
+  SELECT kafka_partition, msg_offset, value,
+         CASE WHEN json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT' THEN CAST(value AS JSON) END AS j
+  FROM listen_messages
+),
+f AS (
+  SELECT kafka_partition, msg_offset, value, j,
+         j->>'user_name' AS user_name, j->>'track_name' AS track_name, j->>'artist_name' AS artist_name,
+         j->>'release_name' AS release_name, j->>'recording_msid' AS recording_msid,
+         json_type(j->'listened_at') AS at_type, j->>'listened_at' AS at_text
+  FROM m
+),
+parsed AS (
+  SELECT kafka_partition, msg_offset, value, j IS NULL AS malformed, user_name, track_name, artist_name, release_name, recording_msid,
+         CASE WHEN at_type = 'VARCHAR' AND regexp_matches(at_text, '{_ISO}') THEN TRY_CAST(at_text AS TIMESTAMPTZ)
+              WHEN at_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN to_timestamp(CAST(at_text AS DOUBLE)) END AS listened_at,
+         at_type
+  FROM f
+),
+flagged AS (
+  SELECT *, malformed OR coalesce(at_type = 'VARCHAR' AND listened_at IS NULL, false) AS parse_error FROM parsed
+),
+reasons AS (
+  SELECT *, CASE
+    WHEN malformed THEN 'malformed_message'
+    WHEN parse_error THEN 'unparsable_listened_at'
+    WHEN listened_at IS NULL THEN 'missing_listened_at'
+    WHEN user_name IS NULL THEN 'missing_user_name'
+    WHEN recording_msid IS NULL THEN 'missing_recording_msid'
+    WHEN track_name IS NULL OR trim(track_name, ' ') = '' THEN 'blank_track_name'
+    WHEN artist_name IS NULL OR trim(artist_name, ' ') = '' THEN 'blank_artist_name'
+  END AS reason FROM flagged
+)
+"""
+_COLS = "kafka_partition, msg_offset, user_name, track_name, artist_name, release_name, recording_msid, listened_at"
+_VALID = (
+    "user_name IS NOT NULL AND recording_msid IS NOT NULL AND track_name IS NOT NULL AND trim(track_name, ' ') <> '' "
+    "AND artist_name IS NOT NULL AND trim(artist_name, ' ') <> ''"
+)
+
+STREAM_PARSE_LISTENS_SQL = _PARSED_CTE + f"SELECT {_COLS}, parse_error FROM flagged"
+STREAM_FILTER_VALID_SQL = _PARSED_CTE + f"SELECT {_COLS} FROM flagged WHERE {_VALID}"
+STREAM_CLEAN_LISTENS_SQL = _PARSED_CTE + f"SELECT {_COLS} FROM reasons WHERE reason IS NULL"
+STREAM_INVALID_EVENTS_SQL = (
+    _PARSED_CTE + "SELECT reason, CAST(count(*) AS BIGINT) AS invalid_events FROM reasons WHERE reason IS NOT NULL GROUP BY reason"
+)
