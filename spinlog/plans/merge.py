@@ -126,7 +126,7 @@ class ListenStore:
         renumbered = derive_time_parts(
             assign_listen_id(number_copies(old_touched.select(*RAW_LISTEN_COLUMNS).unionByName(new_rows)))
         ).select(*STAGED_COLUMNS)
-        kept = old_staged.join(touched, LISTEN_KEY_COLUMNS, "left_anti")
+        kept = old_staged.join(touched, LISTEN_KEY_COLUMNS, "left_anti").select(*STAGED_COLUMNS)
         staged = kept.unionByName(renumbered)
 
         replaced_ids = old_touched.select("listen_id")
