@@ -71,7 +71,7 @@ def derive_time_parts(df: DataFrame) -> DataFrame:
     )
 
 
-def number_copies(valid: DataFrame) -> DataFrame:
+def number_copies(valid: DataFrame, slice_size: int = COPIES_PER_SLICE) -> DataFrame:
     """Number rows from 1 within each natural listen key, keeping every row.
 
     Copies are ordered by the other seven raw columns ascending, NULLs last.
@@ -86,22 +86,29 @@ def number_copies(valid: DataFrame) -> DataFrame:
     before = Window.partitionBy(*LISTEN_KEY_COLUMNS).orderBy(
         *[F.col(c).asc_nulls_last() for c in COPY_ORDER_COLUMNS]
     ).rowsBetween(Window.unboundedPreceding, -1)
-    numbered = distinct_rows.withColumn(
-        "_first", F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1)
-    )
-    small = numbered.filter(F.col("_copies") <= COPIES_PER_SLICE).withColumn(
+
+    def with_first(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_first", F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1))
+
+    small = with_first(distinct_rows).filter(F.col("_copies") <= slice_size).withColumn(
         "copy_number",
         F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)),
     )
+    # Keys holding a copy group too large for one task: at most
+    # rows / slice_size of them.  Only their tuples are numbered again,
+    # cut into slices and spread over tasks before expanding.
+    hot_keys = distinct_rows.filter(F.col("_copies") > slice_size).select(*LISTEN_KEY_COLUMNS).distinct()
     slices = (
-        numbered.filter(F.col("_copies") > COPIES_PER_SLICE)
-        .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPIES_PER_SLICE))))
+        with_first(distinct_rows.join(hot_keys, LISTEN_KEY_COLUMNS, "left_semi"))
+        .filter(F.col("_copies") > slice_size)
+        .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / slice_size))))
         .repartition("_slice", *LISTEN_KEY_COLUMNS)
     )
-    lo = F.col("_first") + F.col("_slice") * COPIES_PER_SLICE
-    hi = F.least(F.col("_first") + F.col("_copies") - 1, lo + COPIES_PER_SLICE - 1)
+    lo = F.col("_first") + F.col("_slice") * slice_size
+    hi = F.least(F.col("_first") + F.col("_copies") - 1, lo + slice_size - 1)
     large = slices.withColumn("copy_number", F.explode(F.sequence(lo, hi))).drop("_slice")
-    return small.unionByName(large).drop("_copies", "_first")
+    cols = [*RAW_LISTEN_COLUMNS, "copy_number"]
+    return small.select(*cols).unionByName(large.select(*cols))
 
 
 def assign_listen_id(numbered: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ and recommendations, over a folder's raw listens."""
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,22 @@ from spinlog.operators import models as M
 from spinlog.operators.recommend import recommend_tracks as recommend
 from spinlog.plans.inputs import listen_star
 from spinlog.plans.star_sql import STAR_WIDE_SELECT_CTE, with_star
-from spinlog.session import job_dir
+from spinlog.session import stable_job_dir
+from spinlog.sources.tables import export_csv
+
+log = logging.getLogger(__name__)
 
 
 def prediction_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.prediction_dataset(listen_star(spark, data_dir))
+    """The export dataset, written as one CSV with a header; its row and
+    column counts are logged."""
+    dataset = FT.prediction_dataset(listen_star(spark, data_dir))
+    path = stable_job_dir(spark, "prediction_dataset", data_dir)
+    export_csv(dataset, path)
+    written = spark.read.option("header", True).option("escape", '"').csv(path)
+    log.info("prediction dataset: %d rows, %d columns", written.count(), len(written.columns))
+    # CSV cannot tell an empty string from NULL, so return the typed rows.
+    return dataset
 
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +74,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir).select(*FT.ROW_KEY_COLUMNS, "repeated_listen", "is_test")
 
 
-def _model_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(job_dir(spark, "models"), name)
+def _model_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    return os.path.join(stable_job_dir(spark, "models", data_dir), name)
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, kind: str):
@@ -71,7 +83,7 @@ def _fit_and_score(spark: SparkSession, data_dir: str, kind: str):
     train = rows.filter(~F.col("is_test"))
     test = rows.filter(F.col("is_test"))
     model = M.fit_logistic_regression(train) if kind == "logistic_regression" else M.fit_random_forest(train)
-    model.write().overwrite().save(_model_dir(spark, kind))
+    model.write().overwrite().save(_model_dir(spark, kind, data_dir))
     return model, M.score(model, test), rows
 
 
@@ -107,7 +119,7 @@ def repeat_listen_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for kind in ("logistic_regression", "random_forest"):
         model = M.fit_logistic_regression(train) if kind == "logistic_regression" else M.fit_random_forest(train)
-        model.write().overwrite().save(_model_dir(spark, kind))
+        model.write().overwrite().save(_model_dir(spark, kind, data_dir))
         metrics = M.classification_metrics(M.score(model, test), kind)
         out = metrics if out is None else out.unionByName(metrics)
     return out

@@ -17,31 +17,40 @@ from spinlog.plans.inputs import new_raw_listens, raw_listens
 from spinlog.plans.merge import ListenStore
 from spinlog.plans.quality_jobs import SCHEDULED_QUALITY_SUITE_SQL
 from spinlog.plans.star_sql import with_star
-from spinlog.session import job_dir
+import datetime as dt
+
+from spinlog.session import stable_job_dir
+
+
+def _today() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.build_star(raw_listens(spark, data_dir), job_dir(spark, "build_star"))
+    return refresh.build_star(raw_listens(spark, data_dir), stable_job_dir(spark, "build_star", data_dir))
 
 
 def build_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.build_and_validate(raw_listens(spark, data_dir), job_dir(spark, "build_and_validate"))
+    target = stable_job_dir(spark, "build_and_validate", data_dir)
+    return refresh.build_and_validate(raw_listens(spark, data_dir), target)
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = job_dir(spark, "export_reports")
+    work = stable_job_dir(spark, "export_reports", data_dir)
     refresh.write_star(refresh.stage_listens(raw_listens(spark, data_dir)), os.path.join(work, "star"))
     return refresh.export_reports(read_star(spark, os.path.join(work, "star")), os.path.join(work, "reports"))
 
 
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh.run_daily_refresh(raw_listens(spark, data_dir), job_dir(spark, "run_daily_refresh"))
+    """The daily run; a rerun on the same day replaces that day's outputs."""
+    target = stable_job_dir(spark, "run_daily_refresh", f"{data_dir}|{_today()}")
+    return refresh.run_daily_refresh(raw_listens(spark, data_dir), target)
 
 
 def merge_new_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from ``listens``, merge ``new_listens`` into it (a second
     run of the same batch changes nothing) and return the merged fact."""
-    store = ListenStore(spark, job_dir(spark, "merge_new_listens"))
+    store = ListenStore(spark, stable_job_dir(spark, "merge_new_listens", data_dir))
     store.rebuild(raw_listens(spark, data_dir))
     store.merge(new_raw_listens(spark, data_dir))
     return store.merge(new_raw_listens(spark, data_dir)).fact

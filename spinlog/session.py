@@ -33,3 +33,11 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A folder for one job's output under the shared folder."""
     return os.path.join(shared_dir(spark), "spinlog", job, run or uuid.uuid4().hex)
+
+
+def stable_job_dir(spark: SparkSession, job: str, key: str) -> str:
+    """A job's output folder for one input (``key``, e.g. its folder and day):
+    a rerun for the same input writes to, and replaces, the same folder."""
+    import hashlib
+
+    return job_dir(spark, job, hashlib.md5(key.encode("utf-8")).hexdigest()[:16])

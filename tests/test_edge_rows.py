@@ -109,3 +109,18 @@ def test_empty_input(spark):
     assert tuple(R.release_completeness(star.dim_album).first()) == (0, 0, 0, 0.0)
     assert R.top_artists(star).count() == 0
     assert {r.status for r in Q.star_quality_suite(star).collect()} == {"PASS"}
+
+
+def test_large_copy_groups_are_numbered_in_slices(spark):
+    from spinlog.operators.staging import number_copies, trim_names
+
+    # One listen sent 7 times and another twice, plus a near copy that sorts
+    # between them by release name.
+    base = edge_rows()[0]
+    rows = [dict(base) for _ in range(7)] + [{**base, "release_name": "Q"}] + [{**base, "release_name": None}] * 2
+    valid = trim_names(raw_frame(spark, rows))
+    whole = sorted((r.release_name or "~", r.copy_number) for r in number_copies(valid).collect())
+    sliced = sorted((r.release_name or "~", r.copy_number) for r in number_copies(valid, slice_size=2).collect())
+    assert whole == sliced
+    assert [n for _, n in whole] == list(range(1, 11))
+    assert whole[0] == ("Q", 1) and whole[-1] == ("~", 10)
