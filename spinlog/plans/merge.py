@@ -120,16 +120,27 @@ class ListenStore:
         old = S.read_star(self.spark, old_dir)
         old_staged = self.spark.read.parquet(os.path.join(old_dir, STAGED_TABLE))
 
+        target = self.version_dir(version + 1)
         new_rows = stage_listen_rows(new_raw)
         touched = new_rows.select(*LISTEN_KEY_COLUMNS).distinct()
         old_touched = old_staged.join(touched, LISTEN_KEY_COLUMNS, "left_semi")
-        renumbered = derive_time_parts(
-            assign_listen_id(number_copies(old_touched.select(*RAW_LISTEN_COLUMNS).unionByName(new_rows)))
-        ).select(*STAGED_COLUMNS)
-        kept = old_staged.join(touched, LISTEN_KEY_COLUMNS, "left_anti").select(*STAGED_COLUMNS)
+        # The renumbered rows (new listens and the stored copies they share a
+        # key with) are written once; every table below reads them back.
+        delta_path = os.path.join(target, "_renumbered")
+        write_table(
+            derive_time_parts(
+                assign_listen_id(number_copies(old_touched.select(*RAW_LISTEN_COLUMNS).unionByName(new_rows)))
+            )
+            .select(*STAGED_COLUMNS)
+            .withColumn("_replaces", F.lit(False))
+            .unionByName(old_touched.select(*STAGED_COLUMNS).withColumn("_replaces", F.lit(True))),
+            delta_path,
+        )
+        delta_rows = self.spark.read.parquet(delta_path)
+        renumbered = delta_rows.filter(~F.col("_replaces")).drop("_replaces")
+        replaced_ids = delta_rows.filter(F.col("_replaces")).select("listen_id")
+        kept = old_staged.join(replaced_ids, "listen_id", "left_anti").select(*STAGED_COLUMNS)
         staged = kept.unionByName(renumbered)
-
-        replaced_ids = old_touched.select("listen_id")
         fact = old.fact.join(replaced_ids, "listen_id", "left_anti").unionByName(S.fact_listening_events(renumbered))
 
         delta = S.star_from_staged(renumbered)
@@ -147,7 +158,6 @@ class ListenStore:
             "dim_time": old.dim_time.unionByName(delta.dim_time).distinct(),
             "fact_listening_events": fact,
         }
-        target = self.version_dir(version + 1)
         for name, df in tables.items():
             write_table(df, os.path.join(target, name))
         self._commit(version + 1, batch_id)
