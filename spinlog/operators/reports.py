@@ -22,6 +22,11 @@ def top_k(df: DataFrame, measure: str, ties: list[str], n: int) -> DataFrame:
     return df.orderBy(F.col(measure).desc(), *[F.col(c).asc_nulls_last() for c in ties]).limit(n)
 
 
+def preview_rows(df: DataFrame, n: int) -> DataFrame:
+    """Any ``n`` rows, for previews; sort first where the choice must be fixed."""
+    return df.limit(n)
+
+
 def counts_by_key(fact: DataFrame, key: str) -> DataFrame:
     """Fact rows per foreign-key value (NULL keys are dropped)."""
     return fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

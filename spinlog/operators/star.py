@@ -262,3 +262,22 @@ def album_orphans(star: Star) -> DataFrame:
     return orphan_rows(star.fact.select("listen_id", "album_id"), star.dim_album, "album_id").select(
         "listen_id", "album_id"
     )
+
+
+def query_star(star: Star, sql: str) -> DataFrame:
+    """Run SQL over the star's seven tables, published as views of their names."""
+    star.register_views()
+    return star.fact.sparkSession.sql(sql)
+
+
+def table_row_counts(star: Star, staged: DataFrame | None = None) -> DataFrame:
+    """``table_name, total_rows`` for the seven star tables (and staging, if given)."""
+    tables = ({"staged_listens": staged} if staged is not None else {}) | star.tables()
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("total_rows")).select(F.lit(name).alias("table_name"), "total_rows")
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
