@@ -38,14 +38,30 @@ FROM (SELECT CAST(count(*) AS BIGINT) AS total_dim_album_rows,
 )
 
 
-def _ranking_sql(join: str, names: str, where: str = "", n: int = 10) -> str:
+def ranking_select(join: str, names: str, where: str = "", n: int = 10) -> str:
     order = ", ".join(f"{c.strip()} ASC NULLS LAST" for c in names.split(","))
-    return with_star(
+    return (
         f"SELECT {names}, CAST(count(*) AS BIGINT) AS total_listens FROM fact_listening_events f {join} {where} "
         f"GROUP BY {names} ORDER BY total_listens DESC, {order} LIMIT {n}"
     )
 
 
+def _ranking_sql(join: str, names: str, where: str = "", n: int = 10) -> str:
+    return with_star(ranking_select(join, names, where, n))
+
+
+RANKING_PARTS = {
+    "top_artists": ("JOIN dim_artist a ON f.artist_id = a.artist_id", "a.artist_name", ""),
+    "top_songs": ("JOIN dim_track t ON f.track_id = t.track_id", "t.track_name, t.artist_name", ""),
+    "top_users": ("JOIN dim_user u ON f.user_id = u.user_id", "u.user_name", ""),
+    "top_known_releases": (
+        "JOIN dim_album al ON f.album_id = al.album_id",
+        "al.release_name, al.artist_name",
+        f"WHERE al.release_name IS NOT NULL AND {trim_sql('al.release_name')} <> ''",
+    ),
+}
+
+
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_artists(listen_star(spark, data_dir))
 

@@ -13,7 +13,7 @@ from spinlog.operators import features as FT
 from spinlog.operators import models as M
 from spinlog.operators.recommend import recommend_tracks as recommend
 from spinlog.plans.inputs import listen_star
-from spinlog.plans.star_sql import STAR_WIDE_SELECT_CTE, with_star
+from spinlog.plans.star_sql import STAR_WIDE_SELECT_BODY, STAR_WIDE_SELECT_CTE, with_star
 from spinlog.session import stable_job_dir
 from spinlog.sources.tables import export_csv
 
@@ -134,6 +134,12 @@ def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 _PRED_GROUPS = ", ".join(FT.PREDICTION_GROUP_COLUMNS)
 _TRAIN_GROUPS = ", ".join(FT.TRAINING_GROUP_COLUMNS)
 
+# The export's groups before ranking, as a SELECT over the star CTEs.
+PREDICTION_GROUP_SQL = (
+    f"SELECT 1 FROM ({STAR_WIDE_SELECT_BODY}) wide "
+    f"WHERE user_name IS NOT NULL AND track_id IS NOT NULL GROUP BY {_PRED_GROUPS}"
+)
+
 PREDICTION_DATASET_SQL = with_star(
     STAR_WIDE_SELECT_CTE
     + f"SELECT {_PRED_GROUPS}, CAST(count(*) AS BIGINT) AS listen_count FROM wide "

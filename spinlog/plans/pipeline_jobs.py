@@ -15,6 +15,8 @@ from spinlog.operators.star import read_star
 from spinlog.plans import refresh
 from spinlog.plans.inputs import new_raw_listens, raw_listens
 from spinlog.plans.merge import ListenStore
+from spinlog.plans.dashboard import MONTHLY_TREND_SELECT, RANKING_PARTS, ranking_select
+from spinlog.plans.model_jobs import PREDICTION_GROUP_SQL
 from spinlog.plans.quality_jobs import SCHEDULED_QUALITY_SUITE_SQL
 from spinlog.plans.star_sql import with_star
 import datetime as dt
@@ -70,3 +72,35 @@ BUILD_STAR_SQL = with_star(
 )
 
 BUILD_AND_VALIDATE_SQL = SCHEDULED_QUALITY_SUITE_SQL
+
+
+def _report_counts(n: int) -> list[tuple[str, str, int]]:
+    """(name, select, column count) of the six exported reports."""
+    parts = [(name, ranking_select(*RANKING_PARTS[name], n=n), len(RANKING_PARTS[name][1].split(",")) + 1) for name in RANKING_PARTS]
+    parts.append(
+        (
+            "listens_by_hour",
+            "SELECT tm.hour, count(*) FROM fact_listening_events f JOIN dim_time tm ON f.time_id = tm.time_id GROUP BY tm.hour",
+            2,
+        )
+    )
+    parts.append(("monthly_trend", MONTHLY_TREND_SELECT, 3))
+    return parts
+
+
+EXPORT_REPORTS_SQL = with_star(
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS row_count FROM ({select}) r"
+        for name, select, _ in _report_counts(20)
+    )
+)
+
+RUN_DAILY_REFRESH_SQL = with_star(
+    "SELECT 'quality_report' AS output_name, CAST(24 AS BIGINT) AS row_count, CAST(4 AS BIGINT) AS column_count\nUNION ALL\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}', CAST(count(*) AS BIGINT), CAST({cols} AS BIGINT) FROM ({select}) r"
+        for name, select, cols in _report_counts(20)
+    )
+    + "\nUNION ALL\n"
+    + f"SELECT 'prediction_dataset', CAST(least(count(*), 100000) AS BIGINT), CAST(14 AS BIGINT) FROM ({PREDICTION_GROUP_SQL}) p"
+)

@@ -114,9 +114,8 @@ def with_staged(select: str, source: str = "listens") -> str:
     return "WITH " + staged_cte(source) + "\n" + select
 
 
-# The denormalized listens as a further CTE named ``wide`` (to follow star_ctes).
-STAR_WIDE_SELECT_CTE = """,
-wide AS (
+# The denormalized listens: every fact row with its six dimensions.
+STAR_WIDE_SELECT_BODY = """
   SELECT f.listen_id, f.listened_at, f.listen_count, u.user_name, t.track_id, t.track_name,
          t.artist_name AS track_artist_name, a.artist_id, a.artist_name, al.album_id, al.release_name,
          d.date_id, d.full_date, d.day_of_week, d.is_weekend, d.month, d.year, tm.time_id, tm.hour, tm.time_period
@@ -127,5 +126,9 @@ wide AS (
   LEFT JOIN dim_album al ON f.album_id = al.album_id
   LEFT JOIN dim_date d ON f.date_id = d.date_id
   LEFT JOIN dim_time tm ON f.time_id = tm.time_id
-)
+"""
+
+# The same as a further CTE named ``wide`` (to follow star_ctes).
+STAR_WIDE_SELECT_CTE = f""",
+wide AS ({STAR_WIDE_SELECT_BODY})
 """
