@@ -271,10 +271,10 @@ def query_star(star: Star, sql: str) -> DataFrame:
 
 
 def table_row_counts(star: Star, staged: DataFrame | None = None) -> DataFrame:
-    """``table_name, total_rows`` for the seven star tables (and staging, if given)."""
+    """``total_rows, table_name`` for the seven star tables (and staging, if given)."""
     tables = ({"staged_listens": staged} if staged is not None else {}) | star.tables()
     parts = [
-        df.agg(F.count(F.lit(1)).alias("total_rows")).select(F.lit(name).alias("table_name"), "total_rows")
+        df.agg(F.count(F.lit(1)).alias("total_rows")).select("total_rows", F.lit(name).alias("table_name"))
         for name, df in tables.items()
     ]
     out = parts[0]

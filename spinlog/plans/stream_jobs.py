@@ -99,6 +99,16 @@ def stream_clean_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.read_clean_listens(spark, out)
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine the clean-listen stream writes: every unusable message
+    with its raw body and first reason."""
+    use_utc(spark)
+    work = job_dir(spark, "stream_quarantine")
+    out = os.path.join(work, "out")
+    _replay_runs(spark, data_dir, work, lambda s: J.run_clean_listens(s, out))
+    return J.read_quarantine(spark, out)
+
+
 def stream_parse_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message parsed into the six listen fields (batch read)."""
     use_utc(spark)
@@ -157,6 +167,7 @@ _VALID = (
 STREAM_PARSE_LISTENS_SQL = _PARSED_CTE + f"SELECT {_COLS}, parse_error FROM flagged"
 STREAM_FILTER_VALID_SQL = _PARSED_CTE + f"SELECT {_COLS} FROM flagged WHERE {_VALID}"
 STREAM_CLEAN_LISTENS_SQL = _PARSED_CTE + f"SELECT {_COLS} FROM reasons WHERE reason IS NULL"
+STREAM_QUARANTINE_SQL = _PARSED_CTE + "SELECT kafka_partition, msg_offset, value, reason FROM reasons WHERE reason IS NOT NULL"
 STREAM_INVALID_EVENTS_SQL = (
     _PARSED_CTE + "SELECT reason, CAST(count(*) AS BIGINT) AS invalid_events FROM reasons WHERE reason IS NOT NULL GROUP BY reason"
 )

@@ -141,6 +141,7 @@ def test_clean_and_quarantine_cover_every_message(spark, small_dir):
 @pytest.mark.parametrize("query,sql", [
     (SJ.stream_clean_listens, SJ.STREAM_CLEAN_LISTENS_SQL),
     (SJ.stream_invalid_events, SJ.STREAM_INVALID_EVENTS_SQL),
+    (SJ.stream_quarantine, SJ.STREAM_QUARANTINE_SQL),
 ])
 def test_unwindowed_streams_equal_batch_sql(spark, small_dir, query, sql):
     from tests.frames import assert_same_as_sql
