@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.operators.ranking import ordered_positions
+from spinlog.operators.ranking import ordered_positions, top_rows
 from spinlog.operators.star import Star
 
 PREDICTION_GROUP_COLUMNS = [
@@ -106,10 +106,11 @@ def prediction_dataset(star: Star, limit: int | None = 100_000) -> DataFrame:
     """Listen counts per user, track, artist, release, weekday, month, year and
     hour; the ``limit`` largest, ties by the grouping columns ascending."""
     groups = listen_groups(star, PREDICTION_GROUP_COLUMNS, ["user_name", "track_id"])
-    ordered = groups.orderBy(
-        F.col("listen_count").desc(), *[F.col(c).asc_nulls_last() for c in PREDICTION_GROUP_COLUMNS]
-    )
-    return ordered.limit(limit) if limit is not None else ordered
+    if limit is None:
+        return groups.orderBy(
+            F.col("listen_count").desc(), *[F.col(c).asc_nulls_last() for c in PREDICTION_GROUP_COLUMNS]
+        )
+    return top_rows(groups, "listen_count", PREDICTION_GROUP_COLUMNS, limit)
 
 
 def training_dataset(star: Star) -> DataFrame:

@@ -53,3 +53,24 @@ def ordered_positions(
     return joined.withColumn(out, F.col("_offset") + F.col("_local") - F.col("_start")).drop(
         "_pid", "_local", "_offset", "_start"
     )
+
+
+def top_rows(df: DataFrame, measure: str, ties: list[str], k: int) -> DataFrame:
+    """The ``k`` rows with the largest integer ``measure``, ties by ``ties``
+    ascending (NULLs last), without merging candidates in one task.
+
+    A histogram of the measure (one row per distinct value) gives the
+    smallest value the answer can hold; only rows at or above it are
+    range-sorted and numbered, and the first ``k`` positions are kept.  For
+    the small ``k`` of a dashboard ranking, ``orderBy().limit()`` is cheaper.
+    """
+    hist = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+    cum = Window.orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per distinct measure value: small for a count measure.
+    reach = hist.withColumn("_reach", F.sum("_n").over(cum)).filter(F.col("_reach") >= k)
+    cutoff_row = reach.agg(F.max(measure).alias("_cut")).first()
+    cutoff = cutoff_row["_cut"] if cutoff_row is not None else None
+    candidates = df if cutoff is None else df.filter(F.col(measure) >= F.lit(cutoff))
+    order = [F.col(measure).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ties]]
+    ranked = ordered_positions(candidates, order, out="_position")
+    return ranked.filter(F.col("_position") < k).orderBy("_position").drop("_position")

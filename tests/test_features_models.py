@@ -131,3 +131,15 @@ def test_recommendations_equal_brute_force(spark):
         for i, c in enumerate(picks, 1):
             expected[(u, i)] = c[:4]
     assert got == expected
+
+
+def test_top_rows_equals_sort_and_limit(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([1, 1, 1, 2, 2, 3, 5, 8]), f"k{rng.randrange(500):03d}", rng.choice([None, "x", "y"])) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "listen_count long, a string, b string").repartition(6)
+    from spinlog.operators.ranking import top_rows
+
+    for k in (1, 7, 300, 1999, 2000, 5000):
+        got = [tuple(r) for r in top_rows(df, "listen_count", ["a", "b"], k).collect()]
+        expected = sorted(rows, key=lambda r: (-r[0], r[1], r[2] is None, r[2] or ""))[:k]
+        assert got == expected, k
