@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from spinlog.streaming import sinks
 from spinlog.streaming import windows as W
 from spinlog.streaming.parse import classify_messages, parse_listens, timed_listens
-from spinlog.streaming.topic import file_topic_stream, read_messages
 
 SONG_COUNT_SCHEMA = T.StructType(
     [
@@ -53,8 +52,9 @@ class WindowedJob:
     """A windowed metric of the stream, written to ``out`` with a checkpoint.
 
     ``metric`` turns timed listens into window rows (streaming or batch);
-    with ``rank_by`` the rows of every closed window are ranked and the top
-    ``n`` kept, otherwise the window rows are appended as they close.
+    with ``rank_keys`` the rows of every closed window are ranked by
+    ``total_listens`` and the top ``n`` kept, otherwise the window rows are
+    appended as they close.
     """
 
     metric: Callable[..., DataFrame]
@@ -247,11 +247,3 @@ COMPLETENESS_SCHEMA = T.StructType(
 TOP_SONGS_SCHEMA = _ranked_schema(["track_name", "artist_name"])
 TOP_ARTISTS_SCHEMA = _ranked_schema(["artist_name"])
 TRENDING_RELEASES_SCHEMA = _ranked_schema(["release_name", "artist_name"])
-
-
-def message_stream(spark: SparkSession, landing_pattern: str) -> DataFrame:
-    return file_topic_stream(spark, landing_pattern)
-
-
-def archived_messages(spark: SparkSession, path: str) -> DataFrame:
-    return read_messages(spark, path)

@@ -23,6 +23,7 @@ PARSED_COLUMNS = [
 # fraction, and 'Z' or a +hh:mm / -hh:mm offset.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
+# Reasons a message is unusable, in the order they are tested.
 INVALID_REASONS = [
     "malformed_message",
     "unparsable_listened_at",
@@ -94,15 +95,16 @@ def invalid_reason() -> Column:
 
     Works on the output of ``parse_listens(..., keep_raw=True)``.
     """
-    checks = [
-        ("malformed_message", F.col("malformed")),
-        ("unparsable_listened_at", F.col("parse_error")),
-        ("missing_listened_at", F.col("listened_at").isNull()),
-        ("missing_user_name", F.col("user_name").isNull()),
-        ("missing_recording_msid", F.col("recording_msid").isNull()),
-        ("blank_track_name", is_space_padded_blank("track_name")),
-        ("blank_artist_name", is_space_padded_blank("artist_name")),
+    tests = [
+        F.col("malformed"),
+        F.col("parse_error"),
+        F.col("listened_at").isNull(),
+        F.col("user_name").isNull(),
+        F.col("recording_msid").isNull(),
+        is_space_padded_blank("track_name"),
+        is_space_padded_blank("artist_name"),
     ]
+    checks = list(zip(INVALID_REASONS, tests))
     expr = None
     for name, cond in checks:
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
