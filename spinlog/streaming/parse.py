@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spinlog.functions.text import is_space_padded_blank
 from spinlog.schemas import MESSAGE_TEXT_FIELDS
@@ -35,38 +36,56 @@ INVALID_REASONS = [
 ]
 
 
+BODY_SCHEMA = T.StructType(
+    [T.StructField(f, T.StringType(), True) for f in MESSAGE_TEXT_FIELDS]
+    + [
+        # Kept as a semi-structured value so its JSON type (text or number) is known.
+        T.StructField("listened_at", T.VariantType(), True),
+        T.StructField("_corrupt", T.StringType(), True),
+    ]
+)
+
+
 def parse_listens(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per message: the six listen fields, position and ``parse_error``.
 
-    Bodies are read as semi-structured JSON values, so a field's JSON type is
-    known: text times are parsed as ISO 8601 instants, JSON numbers as epoch
-    seconds, and a missing field or JSON null gives NULL.  ``parse_error`` is
-    true for an empty or non-object body (all fields NULL) and for a text time
-    that does not parse.  ``keep_raw`` also keeps the body as ``value`` and a
-    ``malformed`` flag for bodies that are not JSON objects.
+    Each body is parsed once with a declared schema.  Text times are parsed
+    as ISO 8601 instants, JSON numbers as epoch seconds, and a missing field
+    or JSON null gives NULL.  ``parse_error`` is true for an empty or
+    non-object body (all fields NULL) and for a text time that does not parse.
+    ``keep_raw`` also keeps the body as ``value`` and a ``malformed`` flag for
+    bodies that are not JSON objects.
     """
-    v = F.col("_v")
-    is_object = F.coalesce(v.isNotNull() & F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
-    at_type = F.expr("schema_of_variant(variant_get(_v, '$.listened_at'))")
-    at_text = F.expr("try_variant_get(_v, '$.listened_at', 'string')")
-    text_time = F.when(at_text.rlike(ISO_INSTANT_PATTERN), F.expr("try_cast(try_variant_get(_v, '$.listened_at', 'string') AS TIMESTAMP)"))
-    seconds = F.expr("try_variant_get(_v, '$.listened_at', 'decimal(38,6)')")
+    body = F.from_json(
+        F.col("value").cast("string"),
+        BODY_SCHEMA,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
+    )
+    parsed = messages.select(
+        "kafka_partition", "msg_offset", F.col("value").cast("string").alias("value"), body.alias("_b")
+    )
+    malformed = F.col("_b").isNull() | F.col("_b._corrupt").isNotNull()
+    at = F.col("_b.listened_at")
+    at_type = F.expr("schema_of_variant(_b.listened_at)")
+    at_text = F.expr("try_variant_get(_b.listened_at, '$', 'string')")
+    text_time = F.when(at_text.rlike(ISO_INSTANT_PATTERN), F.expr("try_cast(try_variant_get(_b.listened_at, '$', 'string') AS TIMESTAMP)"))
+    seconds = F.expr("try_variant_get(_b.listened_at, '$', 'decimal(38,6)')")
     number_time = F.timestamp_micros(F.round(seconds * F.lit(1_000_000)).cast("long"))
-    is_text = at_type == F.lit("STRING")
-    is_number = at_type.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
-    listened_at = F.when(is_object & is_text, text_time).when(is_object & is_number, number_time)
-    bad_time = F.coalesce(is_object & is_text & text_time.isNull(), F.lit(False))
+    is_text = F.coalesce(at_type == F.lit("STRING"), F.lit(False))
+    is_number = F.coalesce(at_type.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"), F.lit(False))
+    ok = ~malformed
+    listened_at = F.when(ok & at.isNotNull() & is_text, text_time).when(ok & at.isNotNull() & is_number, number_time)
+    bad_time = ok & is_text & text_time.isNull()
     out = [
         "kafka_partition",
         "msg_offset",
-        *[F.when(is_object, F.expr(f"try_variant_get(_v, '$.{f}', 'string')")).alias(f) for f in MESSAGE_TEXT_FIELDS],
+        *[F.when(ok, F.col(f"_b.{f}")).alias(f) for f in MESSAGE_TEXT_FIELDS],
         listened_at.alias("listened_at"),
-        (~is_object | bad_time).alias("parse_error"),
+        (malformed | bad_time).alias("parse_error"),
     ]
     if keep_raw:
-        out += [F.col("value").cast("string").alias("value"), (~is_object).alias("malformed")]
-    parsed = messages.withColumn("_v", F.expr("try_parse_json(CAST(value AS STRING))")).select(*out)
-    return parsed.select(*PARSED_COLUMNS, "parse_error", *(["value", "malformed"] if keep_raw else []))
+        out += ["value", malformed.alias("malformed")]
+    return parsed.select(*out).select(*PARSED_COLUMNS, "parse_error", *(["value", "malformed"] if keep_raw else []))
 
 
 def valid_condition() -> Column:
