@@ -32,7 +32,7 @@ from spinlog.operators.staging import (
     stage_listen_rows,
     stage_listens,
 )
-from spinlog.plans.refresh import STAGED_TABLE, write_star
+from spinlog.plans.refresh import STAGED_TABLE, write_all, write_star
 from spinlog.schemas import RAW_LISTEN_COLUMNS
 from spinlog.sources.tables import write_table
 
@@ -158,7 +158,6 @@ class ListenStore:
             "dim_time": old.dim_time.unionByName(delta.dim_time).distinct(),
             "fact_listening_events": fact,
         }
-        for name, df in tables.items():
-            write_table(df, os.path.join(target, name))
+        write_all(tables, target)
         self._commit(version + 1, batch_id)
         return self.star()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +44,35 @@ def _manifest(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def write_all(tables: dict[str, DataFrame], target: str, parallel: int = 4) -> None:
+    """Write several tables under ``target`` as concurrent Spark jobs.
+
+    The tables are independent, so their jobs share the cluster instead of
+    queueing; a failure in any of them is raised here.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_table, df, os.path.join(target, name)) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def write_star(staged_source: DataFrame, target: str) -> Star:
-    """Write staged listens and the seven star tables under ``target``."""
+    """Write staged listens, then the seven star tables derived from the
+    written staged table, under ``target``."""
     spark = staged_source.sparkSession
     write_table(staged_source, os.path.join(target, STAGED_TABLE))
     staged = materialize_view(spark.read.parquet(os.path.join(target, STAGED_TABLE)), STAGED_TABLE)
-    for name, df in star_from_staged(staged).tables().items():
-        write_table(df, os.path.join(target, name))
+    write_all(star_from_staged(staged).tables(), target)
     return read_star(spark, target)
 
 
+def written_row_counts(spark: SparkSession, target: str, tables: list[str]) -> list[tuple[str, int]]:
+    """Row counts of written tables (footer-only scans, run concurrently)."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda t: spark.read.parquet(os.path.join(target, t)).count(), tables))
+    return list(zip(tables, counts))
+
+
 def build_star(raw: DataFrame, target: str) -> DataFrame:
     """Stage raw listens and write the staged view and the seven star tables.
 
@@ -60,8 +80,7 @@ def build_star(raw: DataFrame, target: str) -> DataFrame:
     """
     spark = raw.sparkSession
     write_star(stage_listens(raw), target)
-    rows = [(t, spark.read.parquet(os.path.join(target, t)).count()) for t in BUILD_TABLES]
-    return _manifest(spark, rows, "table_name string, total_rows long")
+    return _manifest(spark, written_row_counts(spark, target, BUILD_TABLES), "table_name string, total_rows long")
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:

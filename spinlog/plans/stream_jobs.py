@@ -21,7 +21,7 @@ from spinlog.streaming import windows as W
 from spinlog.streaming.parse import filter_valid, parse_listens
 from spinlog.streaming.topic import TopicReplay, file_topic_stream, read_messages
 
-REPLAY_SLICES = 6
+REPLAY_SLICES = 4
 
 
 def _replay_runs(spark: SparkSession, data_dir: str, work: str, run) -> DataFrame:
