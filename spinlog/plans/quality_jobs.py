@@ -85,7 +85,7 @@ def _star_checks_sql() -> str:
         parts.append(_check(f"fact.{col} exists in {dim}{suffix}", _orphans(col, dim), i))
         i += 1
     parts.append(_check("listen_count equals 1", "SELECT count(*) FROM fact_listening_events WHERE listen_count IS DISTINCT FROM 1", i))
-    parts.append(_check("listened_at is not in the future", "SELECT count(*) FROM fact_listening_events WHERE listened_at > now()", i + 1))
+    parts.append(_check("listened_at is not in the future", "SELECT count(*) FROM fact_listening_events WHERE listened_at > timezone('UTC', now())", i + 1))
     parts.append(_check("dim_track.track_name is not blank", f"SELECT count(*) FROM dim_track WHERE track_name IS NULL OR {trim_sql('track_name')} = ''", i + 2))
     parts.append(_check("dim_artist.artist_name is not blank", f"SELECT count(*) FROM dim_artist WHERE artist_name IS NULL OR {trim_sql('artist_name')} = ''", i + 3))
     return "\nUNION ALL\n".join(parts)
@@ -137,7 +137,7 @@ def _scheduled_checks_sql() -> str:
         parts.append(_check(f"fact.{col} maps to {dim}{suffix}", _orphans(col, dim), i))
         i += 1
     parts.append(_check("listen_count equals 1", "SELECT count(*) FROM fact_listening_events WHERE listen_count IS DISTINCT FROM 1", i))
-    parts.append(_check("listened_at not in future", "SELECT count(*) FROM fact_listening_events WHERE listened_at > now()", i + 1))
+    parts.append(_check("listened_at not in future", "SELECT count(*) FROM fact_listening_events WHERE listened_at > timezone('UTC', now())", i + 1))
     parts.append(_check("dim_track.track_name not blank", f"SELECT count(*) FROM dim_track WHERE track_name IS NULL OR {trim_sql('track_name')} = ''", i + 2))
     parts.append(_check("dim_artist.artist_name not blank", f"SELECT count(*) FROM dim_artist WHERE artist_name IS NULL OR {trim_sql('artist_name')} = ''", i + 3))
     return "\nUNION ALL\n".join(parts)
@@ -182,7 +182,7 @@ STAGING_QUALITY_SUITE_SQL = with_star(
             _check("listen_id is unique", _unique("staged", "listen_id"), 1),
             _check("track_name is not blank", f"SELECT count(*) FROM staged WHERE {trim_sql('track_name')} = ''", 2),
             _check("artist_name is not blank", f"SELECT count(*) FROM staged WHERE {trim_sql('artist_name')} = ''", 3),
-            _check("listened_at is not in the future", "SELECT count(*) FROM staged WHERE listened_at > now()", 4),
+            _check("listened_at is not in the future", "SELECT count(*) FROM staged WHERE listened_at > timezone('UTC', now())", 4),
         ]
     )
     + "\n) c ORDER BY o"

@@ -17,7 +17,8 @@ def trim_sql(expr: str) -> str:
 
 def staged_cte(source: str = "listens") -> str:
     """CTEs ``valid`` and ``staged`` over the raw view ``source``."""
-    utc = "timezone('UTC', listened_at)"
+    # listened_at is turned into a plain UTC timestamp once, in ``valid``.
+    utc = "listened_at"
     ts = f"strftime({utc}, '%Y-%m-%d %H:%M:%S.%f')"
     ts_text = (
         f"(CASE WHEN {ts} LIKE '%.000000' THEN left({ts}, 19) "
@@ -25,7 +26,7 @@ def staged_cte(source: str = "listens") -> str:
     )
     return f"""
 valid AS (
-  SELECT listened_at, user_name, artist_msid, {trim_sql('artist_name')} AS artist_name, artist_mbids,
+  SELECT timezone('UTC', listened_at) AS listened_at, user_name, artist_msid, {trim_sql('artist_name')} AS artist_name, artist_mbids,
          release_msid, release_name, release_mbid, recording_msid, recording_mbid,
          {trim_sql('track_name')} AS track_name, tags
   FROM {source}

@@ -138,8 +138,8 @@ f AS (
 ),
 parsed AS (
   SELECT kafka_partition, msg_offset, value, j IS NULL AS malformed, user_name, track_name, artist_name, release_name, recording_msid,
-         CASE WHEN at_type = 'VARCHAR' AND regexp_matches(at_text, '{_ISO}') THEN TRY_CAST(at_text AS TIMESTAMPTZ)
-              WHEN at_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN to_timestamp(CAST(at_text AS DOUBLE)) END AS listened_at,
+         timezone('UTC', CASE WHEN at_type = 'VARCHAR' AND regexp_matches(at_text, '{_ISO}') THEN TRY_CAST(at_text AS TIMESTAMPTZ)
+              WHEN at_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN to_timestamp(CAST(at_text AS DOUBLE)) END) AS listened_at,
          at_type
   FROM f
 ),
