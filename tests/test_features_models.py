@@ -143,3 +143,28 @@ def test_top_rows_equals_sort_and_limit(spark):
         got = [tuple(r) for r in top_rows(df, "listen_count", ["a", "b"], k).collect()]
         expected = sorted(rows, key=lambda r: (-r[0], r[1], r[2] is None, r[2] or ""))[:k]
         assert got == expected, k
+
+
+def test_model_queries_obey_their_laws(spark, small_dir):
+    split = MJ.stratified_split(spark, small_dir)
+    test_keys = {tuple(r[k] for k in FT.ROW_KEY_COLUMNS) for r in split.filter("is_test").collect()}
+    labels = [r.repeated_listen for r in split.filter("is_test").collect()]
+    majority = max(labels.count(0), labels.count(1)) / len(labels)
+    for query, slack in ((MJ.repeat_logistic_regression, 0.05), (MJ.repeat_random_forest, 0.0)):
+        rows = query(spark, small_dir).collect()
+        assert {tuple(r[k] for k in FT.ROW_KEY_COLUMNS) for r in rows} == test_keys
+        assert all(0.0 <= r.predicted_repeated_probability <= 1.0 for r in rows)
+        assert all(r.predicted_repeated_listen == int(r.predicted_repeated_probability > 0.5) for r in rows)
+        accuracy = sum(r.predicted_repeated_listen == r.actual_repeated_listen for r in rows) / len(rows)
+        assert accuracy >= majority - slack - 1e-9
+    run = {r.model: r for r in MJ.repeat_listen_model_run(spark, small_dir).collect()}
+    assert set(run) == {"logistic_regression", "random_forest"}
+    for r in run.values():
+        for v in (r.accuracy, r.precision, r.recall, r.f1):
+            assert 0.0 <= v <= 1.0
+        expected_f1 = 0.0 if r.precision + r.recall == 0 else 2 * r.precision * r.recall / (r.precision + r.recall)
+        assert abs(r.f1 - expected_f1) < 1e-9
+    assert run["random_forest"].accuracy >= majority - 1e-9
+    importances = MJ.forest_feature_importance(spark, small_dir).collect()
+    assert len(importances) == 11 and abs(sum(r.importance for r in importances) - 1.0) < 1e-6
+    assert [r.importance for r in importances] == sorted((r.importance for r in importances), reverse=True)

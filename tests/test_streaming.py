@@ -171,3 +171,21 @@ def test_hourly_metrics_agree(spark, small_dir):
         assert r.missing_release_percentage == round(100.0 * r.missing_release_events / r.total_events + 1e-12, 2)
     peak = SJ.stream_peak_listening(spark, small_dir).collect()
     assert peak and len({r.total_listens for r in peak}) == 1
+
+
+def test_events_per_minute_obey_the_lateness_bound(spark, small_dir):
+    got = SJ.stream_events_per_minute(spark, small_dir).collect()
+    con = duck(small_dir)
+    con.sql("SET TimeZone = 'UTC'")
+    sql = ON_TIME_SQL.format(valid=_valid_sql().replace("WITH m AS", "WITH m0 AS").replace("FROM m\n", "FROM m0\n"), size="1 minute", keys="")
+    bounds = {}
+    for r in con.sql(sql).fetchall():
+        ws = r[0].astimezone(UTC).replace(tzinfo=None) if r[0].tzinfo else r[0]
+        bounds[ws] = (r[2], r[1])
+    seen = set()
+    for r in got:
+        assert r.window_start not in seen
+        seen.add(r.window_start)
+        lo, hi = bounds[r.window_start]
+        assert lo <= r.total_events <= hi
+    assert all(ws in seen for ws, (lo, _) in bounds.items() if lo > 0)
