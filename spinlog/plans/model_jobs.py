@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from spinlog.operators import features as FT
 from spinlog.operators import models as M
 from spinlog.operators.recommend import recommend_tracks as recommend
-from spinlog.plans.inputs import listen_star
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+
+from spinlog.plans.inputs import listen_star, raw_listens
+from spinlog.plans.merge import batch_fingerprint
 from spinlog.plans.star_sql import STAR_WIDE_SELECT_BODY, STAR_WIDE_SELECT_CTE, with_star
 from spinlog.session import stable_job_dir
 from spinlog.sources.tables import export_csv
@@ -74,16 +77,44 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir).select(*FT.ROW_KEY_COLUMNS, "repeated_listen", "is_test")
 
 
+MODEL_CLASSES = {"logistic_regression": LogisticRegressionModel, "random_forest": RandomForestClassificationModel}
+
+
 def _model_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    return os.path.join(stable_job_dir(spark, "models", data_dir), name)
+    """Where the model fitted on this input is kept: keyed by the folder and a
+    content fingerprint of its listens, so changed input is never scored by a
+    stale model."""
+    key = f"{data_dir}|{batch_fingerprint(raw_listens(spark, data_dir))}"
+    return os.path.join(stable_job_dir(spark, "models", key), name)
+
 
+def _fit(kind: str, train: DataFrame):
+    return M.fit_logistic_regression(train) if kind == "logistic_regression" else M.fit_random_forest(train)
 
-def _fit_and_score(spark: SparkSession, data_dir: str, kind: str):
+
+def _fitted(spark: SparkSession, data_dir: str, kind: str, train: DataFrame):
+    """The kept model for this input, fitting and saving it when there is none."""
+    path = _model_dir(spark, kind, data_dir)
+    try:
+        return MODEL_CLASSES[kind].load(path)
+    except Exception as err:
+        if "does not exist" not in str(err) and "PATH_NOT_FOUND" not in str(err) and "InvalidInputException" not in str(err):
+            raise
+    model = _fit(kind, train)
+    model.write().overwrite().save(path)
+    return model
+
+
+def _fit_and_score(spark: SparkSession, data_dir: str, kind: str, refit: bool = True):
+    """Fit (or, with ``refit=False``, reuse the kept model) and score the test split."""
     rows = _split(spark, data_dir)
     train = rows.filter(~F.col("is_test"))
     test = rows.filter(F.col("is_test"))
-    model = M.fit_logistic_regression(train) if kind == "logistic_regression" else M.fit_random_forest(train)
-    model.write().overwrite().save(_model_dir(spark, kind, data_dir))
+    if refit:
+        model = _fit(kind, train)
+        model.write().overwrite().save(_model_dir(spark, kind, data_dir))
+    else:
+        model = _fitted(spark, data_dir, kind, train)
     return model, M.score(model, test), rows
 
 
@@ -98,16 +129,19 @@ def repeat_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.classification_report(repeat_random_forest(spark, data_dir))
+    """The kept forest's per-class report on the test split."""
+    return M.classification_report(_fit_and_score(spark, data_dir, "random_forest", refit=False)[1])
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = _fit_and_score(spark, data_dir, "random_forest")[0]
+    """Importances of the kept forest."""
+    model = _fit_and_score(spark, data_dir, "random_forest", refit=False)[0]
     return M.feature_importance(spark, model)
 
 
 def repeat_probability_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, pred, rows = _fit_and_score(spark, data_dir, "random_forest")
+    """The kept forest's ten most probable repeat listens among test rows."""
+    _, pred, rows = _fit_and_score(spark, data_dir, "random_forest", refit=False)
     return M.repeat_probability_top(pred, rows.filter(F.col("is_test")))
 
 
@@ -118,7 +152,7 @@ def repeat_listen_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     test = rows.filter(F.col("is_test"))
     out = None
     for kind in ("logistic_regression", "random_forest"):
-        model = M.fit_logistic_regression(train) if kind == "logistic_regression" else M.fit_random_forest(train)
+        model = _fit(kind, train)
         model.write().overwrite().save(_model_dir(spark, kind, data_dir))
         metrics = M.classification_metrics(M.score(model, test), kind)
         out = metrics if out is None else out.unionByName(metrics)
