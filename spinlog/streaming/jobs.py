@@ -61,6 +61,7 @@ class WindowedJob:
     out: str
     rank_keys: list[str] | None = None
     n: int = 10
+    window_size: str = "5 minutes"
 
     @property
     def stream_table(self) -> str:
@@ -95,10 +96,19 @@ class WindowedJob:
         return sinks.read_or_empty(spark, self.stream_table, schema)
 
     def close(self, all_messages: DataFrame, schema: T.StructType) -> None:
-        """Append the windows still open when the topic ended."""
+        """Append the windows still open when the topic ended.
+
+        A window still open ends after every emitted window, so only listens
+        from one window length before the last emitted end are aggregated.
+        """
         spark = all_messages.sparkSession
-        emitted = self._stream_rows(spark, schema).select("window_start").distinct()
-        full = self.metric(timed_listens(parse_listens(all_messages)), delay=None)
+        emitted_rows = self._stream_rows(spark, schema)
+        emitted = emitted_rows.select("window_start").distinct()
+        last_end = emitted_rows.agg(F.max("window_end").alias("e")).first().e
+        timed = timed_listens(parse_listens(all_messages))
+        if last_end is not None:
+            timed = timed.filter(F.col("listened_at") >= F.lit(last_end) - F.expr(f"INTERVAL {self.window_size}"))
+        full = self.metric(timed, delay=None)
         rest = full.join(emitted, "window_start", "left_anti")
         if self.rank_keys:
             rest = self._rank(rest)
@@ -197,27 +207,33 @@ def top_songs_job(out: str, n: int = 10) -> WindowedJob:
 
 
 def top_artists_job(out: str, n: int = 10) -> WindowedJob:
-    return WindowedJob(lambda t, delay=W.WATERMARK_DELAY: W.artist_counts(t, delay=delay), out, ["artist_name"], n)
+    return WindowedJob(lambda t, delay=W.WATERMARK_DELAY: W.artist_counts(t, delay=delay), out, ["artist_name"], n, "1 hour")
 
 
 def trending_releases_job(out: str, n: int = 10) -> WindowedJob:
     return WindowedJob(
-        lambda t, delay=W.WATERMARK_DELAY: W.known_release_counts(t, delay=delay), out, ["release_name", "artist_name"], n
+        lambda t, delay=W.WATERMARK_DELAY: W.known_release_counts(t, delay=delay),
+        out,
+        ["release_name", "artist_name"],
+        n,
+        "1 hour",
     )
 
 
 def events_per_minute_job(out: str) -> WindowedJob:
-    return WindowedJob(lambda t, delay=W.WATERMARK_DELAY: W.event_counts(t, "1 minute", delay=delay), out)
+    return WindowedJob(lambda t, delay=W.WATERMARK_DELAY: W.event_counts(t, "1 minute", delay=delay), out, window_size="1 minute")
 
 
 def hourly_listens_job(out: str) -> WindowedJob:
     return WindowedJob(
-        lambda t, delay=W.WATERMARK_DELAY: W.event_counts(t, "1 hour", delay=delay, name="total_listens"), out
+        lambda t, delay=W.WATERMARK_DELAY: W.event_counts(t, "1 hour", delay=delay, name="total_listens"),
+        out,
+        window_size="1 hour",
     )
 
 
 def release_completeness_job(out: str) -> WindowedJob:
-    return WindowedJob(lambda t, delay=W.WATERMARK_DELAY: W.release_completeness(t, delay=delay), out)
+    return WindowedJob(lambda t, delay=W.WATERMARK_DELAY: W.release_completeness(t, delay=delay), out, window_size="1 hour")
 
 
 EVENT_COUNT_SCHEMA = T.StructType(
