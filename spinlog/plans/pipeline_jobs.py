@@ -43,6 +43,14 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.export_reports(read_star(spark, os.path.join(work, "star")), os.path.join(work, "reports"))
 
 
+def notebook_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis notebook's seven CSV reports (rankings of ten, day parts,
+    blank release names kept)."""
+    work = stable_job_dir(spark, "notebook_report_export", data_dir)
+    refresh.write_star(refresh.stage_listens(raw_listens(spark, data_dir)), os.path.join(work, "star"))
+    return refresh.export_notebook_reports(read_star(spark, os.path.join(work, "star")), os.path.join(work, "reports"))
+
+
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run; a rerun on the same day replaces that day's outputs."""
     target = stable_job_dir(spark, "run_daily_refresh", f"{data_dir}|{_today()}")
@@ -88,6 +96,23 @@ def _report_counts(n: int) -> list[tuple[str, str, int]]:
     return parts
 
 
+def _notebook_counts(n: int) -> list[tuple[str, str]]:
+    parts = {name: select for name, select, _ in _report_counts(n)}
+    release = ("JOIN dim_album al ON f.album_id = al.album_id", "al.release_name, al.artist_name", "WHERE al.release_name IS NOT NULL")
+    parts["top_releases"] = ranking_select(*release, n=n)
+    parts["listens_by_time_period"] = (
+        "SELECT tm.time_period, count(*) FROM fact_listening_events f JOIN dim_time tm ON f.time_id = tm.time_id GROUP BY tm.time_period"
+    )
+    return [(name, parts[name]) for name in refresh.NOTEBOOK_REPORTS]
+
+
+NOTEBOOK_REPORT_EXPORT_SQL = with_star(
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS row_count FROM ({select}) r"
+        for name, select in _notebook_counts(10)
+    )
+)
+
 EXPORT_REPORTS_SQL = with_star(
     "\nUNION ALL\n".join(
         f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS row_count FROM ({select}) r"

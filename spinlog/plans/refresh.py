@@ -142,6 +142,42 @@ def export_reports(star: Star, out_dir: str, n: int = 20) -> DataFrame:
     return _manifest(spark, rows, "report_name string, row_count long")
 
 
+NOTEBOOK_REPORTS = [
+    "top_artists",
+    "top_songs",
+    "listens_by_time_period",
+    "listens_by_hour",
+    "monthly_trend",
+    "top_users",
+    "top_releases",
+]
+
+
+def notebook_report_frames(star: Star, n: int = 10) -> dict[str, DataFrame]:
+    """The analysis notebook's seven reports: rankings of ``n``, listens per
+    day part, and the release ranking that keeps blank names."""
+    return {
+        "top_artists": R.top_artists(star, n),
+        "top_songs": R.top_songs(star, n),
+        "listens_by_time_period": R.listens_by_time_period(star),
+        "listens_by_hour": R.listens_by_hour(star),
+        "monthly_trend": R.monthly_trend(star),
+        "top_users": R.top_users(star, n),
+        "top_releases": R.top_releases(star, n),
+    }
+
+
+def export_notebook_reports(star: Star, out_dir: str, n: int = 10) -> DataFrame:
+    """Write the notebook's seven reports as CSV files; return what was written."""
+    spark = star.fact.sparkSession
+    rows = []
+    for name, df in notebook_report_frames(star, n).items():
+        path = os.path.join(out_dir, name)
+        export_csv(df, path)
+        rows.append((name, spark.read.option("header", True).csv(path).count()))
+    return _manifest(spark, rows, "report_name string, row_count long")
+
+
 def run_daily_refresh(raw: DataFrame, target: str, as_of: datetime | None = None) -> DataFrame:
     """Build and validate, then export the reports and the prediction dataset.
 
