@@ -9,7 +9,7 @@ partly reveal the label; holdout scores therefore overstate real accuracy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.operators.ranking import ordered_positions, top_rows
@@ -179,16 +179,24 @@ def popularity_features(training: DataFrame) -> DataFrame:
     return out.select(*cols, "repeated_listen", "track_total_listens", "artist_total_listens", "user_total_listens")
 
 
+# Inputs whose values come from a fixed set: weekday names and day parts.
+BOUNDED_FEATURES = {"day_of_week": 7, "time_period": 4}
+
+
 def category_codes(training: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """0-based codes of each categorical input in code-point order of its values.
 
-    Codes come from a distributed sort of the distinct values, so no
-    vocabulary is held on the driver.
+    Users, tracks and artists are coded by a distributed sort of their
+    distinct values, so no vocabulary is held on the driver or in one task;
+    weekdays and day parts (at most 7 and 4 values) are ranked directly.
     """
     parts = []
     for feat in features:
         values = training.select(F.col(feat).alias("value")).filter(F.col("value").isNotNull()).distinct()
-        coded = ordered_positions(values, [F.col("value").asc()], out="code")
+        if feat in BOUNDED_FEATURES:
+            coded = values.withColumn("code", F.row_number().over(Window.orderBy("value")) - 1)
+        else:
+            coded = ordered_positions(values, [F.col("value").asc()], out="code")
         parts.append(coded.select(F.lit(feat).alias("feature"), "value", F.col("code").cast("long")))
     out = parts[0]
     for p in parts[1:]:
