@@ -6,19 +6,18 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.operators import features as FT
 from spinlog.operators import models as M
 from spinlog.operators.recommend import recommend_tracks as recommend
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
-
 from spinlog.plans.inputs import listen_star, raw_listens
 from spinlog.plans.merge import batch_fingerprint
 from spinlog.plans.star_sql import STAR_WIDE_SELECT_BODY, STAR_WIDE_SELECT_CTE, with_star
 from spinlog.session import stable_job_dir
-from spinlog.sources.tables import export_csv
+from spinlog.sources.tables import export_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -69,8 +68,17 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Feature rows with ``is_test``, materialized once for both models."""
-    return FT.stratified_split(_vectors(spark, data_dir), 0.2, seed).checkpoint(eager=True)
+    """Feature rows with ``is_test``, written once per input (keyed by the
+    folder and a content fingerprint of its listens) and read back by every
+    model query, so both models and their reports see the same split."""
+    path = os.path.join(_model_root(spark, data_dir), f"split_seed_{seed}")
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if not any(m in str(err) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            raise
+    write_table(FT.stratified_split(_vectors(spark, data_dir), 0.2, seed), path)
+    return spark.read.parquet(path)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +88,16 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_CLASSES = {"logistic_regression": LogisticRegressionModel, "random_forest": RandomForestClassificationModel}
 
 
-def _model_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Where the model fitted on this input is kept: keyed by the folder and a
-    content fingerprint of its listens, so changed input is never scored by a
-    stale model."""
+def _model_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the split and the models fitted on this input are kept: keyed by
+    the folder and a content fingerprint of its listens, so changed input is
+    never scored by a stale model."""
     key = f"{data_dir}|{batch_fingerprint(raw_listens(spark, data_dir))}"
-    return os.path.join(stable_job_dir(spark, "models", key), name)
+    return stable_job_dir(spark, "models", key)
+
+
+def _model_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    return os.path.join(_model_root(spark, data_dir), name)
 
 
 def _fit(kind: str, train: DataFrame):
