@@ -88,11 +88,16 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_CLASSES = {"logistic_regression": LogisticRegressionModel, "random_forest": RandomForestClassificationModel}
 
 
+# Part of the key of kept splits and models; raise it when the features, the
+# split or the model settings change, so older results are not reused.
+MODEL_FORMAT = 1
+
+
 def _model_root(spark: SparkSession, data_dir: str) -> str:
     """Where the split and the models fitted on this input are kept: keyed by
     the folder and a content fingerprint of its listens, so changed input is
     never scored by a stale model."""
-    key = f"{data_dir}|{batch_fingerprint(raw_listens(spark, data_dir))}"
+    key = f"{data_dir}|{batch_fingerprint(raw_listens(spark, data_dir))}|{MODEL_FORMAT}"
     return stable_job_dir(spark, "models", key)
 
 
