@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import html_text, packing, quality_rules, quality_votes, secrets, token_counts, toxicity
+from spinlog.llm import decontamination, html_text, near_duplicates, packing, quality_rules, quality_votes, secrets, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one of each group to keep."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, and where."""
+    return decontamination.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
