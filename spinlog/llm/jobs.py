@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import decontamination, html_text, near_duplicates, packing, quality_rules, quality_votes, secrets, token_counts, toxicity
+from spinlog.llm import decontamination, html_text, line_dedup, near_duplicates, packing, quality_rules, quality_votes, secrets, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +91,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that occur in documents, and where."""
     return decontamination.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document has too."""
+    documents = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return documents.select("doc_id", "text", "dropped_lines")

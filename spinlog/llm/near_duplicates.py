@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.llm.columns import Texts, list_column, mix, span_hashes, split_words, text_slices
-from spinlog.llm.components import connected_components
+from spinlog.llm.components import linked_groups
 from spinlog.session import job_dir
 
 SHINGLE = 5
@@ -117,10 +117,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     and ``kept`` (whether that is the document itself).
 
     Equal sets are one text from the start. Each text is looked up by the rarest
-    values of its sketch. It is first compared with one likely partner, which
-    joins large groups of copies in a step that grows with their number, not its
-    square. Then only texts that a value still leaves in different groups are
-    compared. Every link is confirmed on the full sets.
+    values of its sketch, and every link is confirmed on the full sets.
 
     A text without words is in no group; a null id has a null group and is kept.
     Rows of the same id are one document.
@@ -141,23 +138,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
         counts[r.bucket] = r["count"]
     linker = _Linker(texts, distinct, percent)
     probes = distinct.select("id", "n", "sketch").mapInArrow(_probes(spark.sparkContext.broadcast(counts), linker.share), "id long, n long, value long")
-    lists = probes.groupBy("value").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("value", "leader")
-    listed = probes.join(lists, "value").checkpoint()
-
-    partners = listed.where("id <> leader").groupBy("id", "leader").count().groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
-    links = linker.links(partners.select(F.col("id").alias("a"), "b"))
-    groups = connected_components(links)
-
-    grouped = listed.select("value", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    largest = grouped.groupBy("value", "component").count().groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    left = grouped.join(largest, "value")
-    outside = left.where("component <> largest").select("value", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    apart = outside.join(left, "value").where((F.col("ca") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("id"))))
-    near_size = 100 * F.least("na", "n") >= percent * F.greatest("na", "n")
-    pairs = apart.where(near_size).select("a", F.col("id").alias("b")).distinct()
-    links = links.union(linker.links(pairs))
-
-    groups = connected_components(links)
+    near_size = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    groups = linked_groups(probes, linker.links, near_size)
     found = copies.join(groups.select(F.col("id").alias("first"), "component"), "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))
     out = sketches.select("id", F.col("n").alias("n_shingles")).join(found.distinct(), "id", "left")
     component = F.coalesce("component_id", "id")
