@@ -295,7 +295,7 @@ def duplicate_key_report(df: DataFrame, key: str, n: int = 20) -> DataFrame:
 
 def assert_passing(results: DataFrame, what: str = "quality checks") -> None:
     """Raise when any result row failed (used only in strict mode)."""
-    failed = results.filter(F.col("status") == "FAIL").select("check_name").limit(50).collect()
+    failed = results.filter(F.col("status") == "FAIL").select("check_name").collect()
     if failed:
         names = ", ".join(r.check_name for r in failed)
         raise RuntimeError(f"{what} failed: {names}")

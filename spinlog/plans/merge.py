@@ -75,12 +75,23 @@ class ListenStore:
         top = log.agg(F.max("version").alias("v")).first().v
         return None if top is None else int(top)
 
-    def applied(self, batch_id: str) -> bool:
+    def _last_build(self) -> tuple[int, str] | None:
+        """Version and batch of the latest full build."""
         log = self._log()
-        return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        row = None if log is None else log.filter("kind = 'build'").orderBy(F.desc("version")).first()
+        return None if row is None else (row.version, row.batch_id)
 
-    def _commit(self, version: int, batch_id: str) -> None:
-        row = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
+    def applied(self, batch_id: str) -> bool:
+        """Whether the batch was merged since the latest full build. What went
+        into an earlier build says nothing about the current star."""
+        build = self._last_build()
+        if build is None:
+            return False
+        merges = self._log().filter((F.col("kind") == "merge") & (F.col("version") > build[0]))
+        return merges.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def _commit(self, version: int, kind: str, batch_id: str) -> None:
+        row = self.spark.createDataFrame([(version, kind, batch_id)], "version int, kind string, batch_id string")
         row.coalesce(1).write.mode("append").parquet(os.path.join(self.root, LOG))
 
     def star(self) -> S.Star:
@@ -96,14 +107,16 @@ class ListenStore:
         return v
 
     def rebuild(self, raw: DataFrame) -> S.Star:
-        """Commit a full build of ``raw`` as the next version (no-op if applied)."""
+        """Commit a full build of ``raw`` as the next version. If the latest build
+        was of the same rows, it stays, with what was merged into it since."""
         batch_id = batch_fingerprint(raw)
-        if self.applied(batch_id):
+        build = self._last_build()
+        if build is not None and build[1] == batch_id:
             return self.star()
         current = self.current_version()
         version = 0 if current is None else current + 1
         write_star(stage_listens(raw), self.version_dir(version))
-        self._commit(version, batch_id)
+        self._commit(version, "build", batch_id)
         return self.star()
 
     def merge(self, new_raw: DataFrame) -> S.Star:
@@ -159,5 +172,5 @@ class ListenStore:
             "fact_listening_events": fact,
         }
         write_all(tables, target)
-        self._commit(version + 1, batch_id)
+        self._commit(version + 1, "merge", batch_id)
         return self.star()

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from spinlog.operators import features as FT
 from spinlog.operators import models as M
 from spinlog.operators.recommend import recommend_tracks as recommend
-from spinlog.plans.inputs import listen_star, raw_listens
+from spinlog.plans.inputs import listen_star, new_raw_listens, raw_listens
 from spinlog.plans.merge import batch_fingerprint
 from spinlog.plans.star_sql import STAR_WIDE_SELECT_BODY, STAR_WIDE_SELECT_CTE, with_star
 from spinlog.session import stable_job_dir
-from spinlog.sources.tables import export_csv, write_table
+from spinlog.sources.tables import export_csv, read_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def prediction_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = FT.prediction_dataset(listen_star(spark, data_dir))
     path = stable_job_dir(spark, "prediction_dataset", data_dir)
     export_csv(dataset, path)
-    written = spark.read.option("header", True).option("escape", '"').csv(path)
+    written = read_csv(spark, path)
     log.info("prediction dataset: %d rows, %d columns", written.count(), len(written.columns))
     # CSV cannot tell an empty string from NULL, so return the typed rows.
     return dataset
@@ -176,8 +176,21 @@ def repeat_listen_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _stored_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with their totals, written once for all that reads them."""
+    path = stable_job_dir(spark, "popularity_features", data_dir)
+    write_table(FT.popularity_features(training_dataset(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
 def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend(FT.popularity_features(training_dataset(spark, data_dir)))
+    return recommend(_stored_popularity(spark, data_dir))
+
+
+def recommend_for_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations for everyone who sent a listen in the latest delivery."""
+    users = new_raw_listens(spark, data_dir).select("user_name").where("user_name IS NOT NULL")
+    return recommend(_stored_popularity(spark, data_dir), users=users)
 
 
 # ---- DuckDB statements of the deterministic queries ----

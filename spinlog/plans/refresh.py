@@ -23,7 +23,7 @@ from spinlog.operators import quality as Q
 from spinlog.operators import reports as R
 from spinlog.operators.staging import stage_listens
 from spinlog.operators.star import STAR_TABLES, Star, read_star, star_from_staged
-from spinlog.sources.tables import export_csv, materialize_view, write_table
+from spinlog.sources.tables import export_csv, materialize_view, read_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -137,8 +137,7 @@ def export_reports(star: Star, out_dir: str, n: int = 20) -> DataFrame:
     for name, df in report_frames(star, n).items():
         path = os.path.join(out_dir, name)
         export_csv(df, path)
-        written = spark.read.option("header", True).csv(path)
-        rows.append((name, written.count()))
+        rows.append((name, read_csv(spark, path).count()))
     return _manifest(spark, rows, "report_name string, row_count long")
 
 
@@ -174,7 +173,7 @@ def export_notebook_reports(star: Star, out_dir: str, n: int = 10) -> DataFrame:
     for name, df in notebook_report_frames(star, n).items():
         path = os.path.join(out_dir, name)
         export_csv(df, path)
-        rows.append((name, spark.read.option("header", True).csv(path).count()))
+        rows.append((name, read_csv(spark, path).count()))
     return _manifest(spark, rows, "report_name string, row_count long")
 
 
@@ -197,6 +196,6 @@ def run_daily_refresh(raw: DataFrame, target: str, as_of: datetime | None = None
     pred_path = os.path.join(exports, "prediction_dataset")
     prediction = FT.prediction_dataset(star)
     export_csv(prediction, pred_path)
-    pred_written = spark.read.option("header", True).csv(pred_path)
+    pred_written = read_csv(spark, pred_path)
     manifest.append(("prediction_dataset", pred_written.count(), len(pred_written.columns)))
     return _manifest(spark, manifest, "output_name string, row_count long, column_count long")

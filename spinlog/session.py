@@ -18,16 +18,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need a written table to cut lineage or to hold their output
     when the caller names none put it here, never on a machine-local path.
+
+    The folder is the same for every application that is configured alike, so
+    that later runs find what earlier ones kept.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-        if not d:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not sc.getCheckpointDir():
+        if not configured:
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
-        sc.setCheckpointDir(d)
-        d = sc.getCheckpointDir() or d
-    return d
+        sc.setCheckpointDir(configured)
+    # Spark keeps its own checkpoints in a random folder below the configured one.
+    return configured or os.path.dirname(sc.getCheckpointDir().rstrip("/"))
 
 
 def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:

@@ -42,3 +42,9 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
         .option("emptyValue", '""')
         .csv(path)
     )
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read back what ``export_csv`` wrote; a line break inside a value stays
+    part of its row."""
+    return spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"').csv(path)

@@ -36,12 +36,14 @@ INVALID_REASONS = [
 ]
 
 
+# First and last second of the years 1 to 9999.
+EPOCH_SECONDS = (-62135596800, 253402300799)
+
 BODY_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType(), True) for f in MESSAGE_TEXT_FIELDS]
     + [
         # Kept as a semi-structured value so its JSON type (text or number) is known.
         T.StructField("listened_at", T.VariantType(), True),
-        T.StructField("_corrupt", T.StringType(), True),
     ]
 )
 
@@ -50,27 +52,25 @@ def parse_listens(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per message: the six listen fields, position and ``parse_error``.
 
     Each body is parsed once with a declared schema.  Text times are parsed
-    as ISO 8601 instants, JSON numbers as epoch seconds, and a missing field
-    or JSON null gives NULL.  ``parse_error`` is true for an empty or
+    as ISO 8601 instants, JSON numbers as epoch seconds, and a missing field,
+    JSON null or a number outside the years 1 to 9999 gives NULL.  ``parse_error`` is true for an empty or
     non-object body (all fields NULL) and for a text time that does not parse.
     ``keep_raw`` also keeps the body as ``value`` and a ``malformed`` flag for
     bodies that are not JSON objects.
     """
-    body = F.from_json(
-        F.col("value").cast("string"),
-        BODY_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
-    )
-    parsed = messages.select(
-        "kafka_partition", "msg_offset", F.col("value").cast("string").alias("value"), body.alias("_b")
-    )
-    malformed = F.col("_b").isNull() | F.col("_b._corrupt").isNotNull()
+    value = F.col("value").cast("string")
+    # Read as the only element of an array, a body can't be followed by anything.
+    bodies = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
+    parsed = messages.select("kafka_partition", "msg_offset", value.alias("value"), bodies.alias("_all"))
+    parsed = parsed.withColumn("_b", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
+    malformed = F.col("_b").isNull()
     at = F.col("_b.listened_at")
     at_type = F.expr("schema_of_variant(_b.listened_at)")
     at_text = F.expr("try_variant_get(_b.listened_at, '$', 'string')")
     text_time = F.when(at_text.rlike(ISO_INSTANT_PATTERN), F.expr("try_cast(try_variant_get(_b.listened_at, '$', 'string') AS TIMESTAMP)"))
     seconds = F.expr("try_variant_get(_b.listened_at, '$', 'decimal(38,6)')")
-    number_time = F.timestamp_micros(F.round(seconds * F.lit(1_000_000)).cast("long"))
+    in_calendar = F.when(seconds.between(*EPOCH_SECONDS), seconds)
+    number_time = F.timestamp_micros(F.round(in_calendar.cast("decimal(18,6)") * F.lit(1_000_000)).cast("long"))
     is_text = F.coalesce(at_type == F.lit("STRING"), F.lit(False))
     is_number = F.coalesce(at_type.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"), F.lit(False))
     ok = ~malformed
