@@ -149,7 +149,7 @@ def _blocks(benchmark: DataFrame, item_id: str, text: str, edit_rate: float) ->
     chars = benchmark.agg(F.sum(F.char_length(text))).first()[0] or 0
     n = math.ceil(chars / BLOCK_CHARS)
     for block in range(n):
-        rows = benchmark.where(F.pmod(F.xxhash64(item_id, text), F.lit(n)) == block).select(item_id, text).collect()
+        rows = benchmark.where(F.pmod(F.xxhash64(item_id, text), F.lit(n)) == block).select(F.col(item_id).cast("string"), text).collect()
         yield index_items([r[0] for r in rows], [r[1] for r in rows], edit_rate)
 
 
@@ -174,14 +174,15 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, edit_rate: flo
             for batch in batches:
                 found = [m._replace(row=m.row + t.first_row) for t in text_slices(batch.column(1)) for m in find_items(t, items.value)]
                 rows, numbers, *rest = zip(*found, strict=True) if found else [[]] * 5
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array([items.value.ids[i] for i in numbers]), *(pa.array(x, pa.int64()) for x in rest)], names=["doc_id", "item_id", "start", "end", "edits"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array([items.value.ids[i] for i in numbers], pa.string()), *(pa.array(x, pa.int64()) for x in rest)], names=["doc_id", "item_id", "start", "end", "edits"])
 
         return matches
 
-    schema = f"doc_id {types[0]}, item_id {types[1]}, start long, end long, edits long"
+    schema = f"doc_id {types[0]}, item_id string, start long, end long, edits long"
     texts = documents.select(doc_id, text)
     found = [texts.mapInArrow(search(sc.broadcast(items)), schema) for items in _blocks(benchmark, item_id, text, edit_rate)]
-    return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], schema)
+    rows = reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], schema)
+    return rows.withColumn("item_id", F.col("item_id").cast(types[1]))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05, text: str = "text", item_id: str = "item_id") -> DataFrame:
