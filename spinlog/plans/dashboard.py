@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.operators import reports as R
-from spinlog.plans.inputs import listen_star
+from spinlog.plans.inputs import report_star
 from spinlog.plans.star_sql import trim_sql, with_star
 
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.summary_kpis(listen_star(spark, data_dir))
+    return R.summary_kpis(report_star(spark, data_dir))
 
 
 SUMMARY_KPIS_SQL = with_star(
@@ -21,11 +21,11 @@ SUMMARY_KPIS_SQL = with_star(
 
 
 def approx_summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.approx_summary_kpis(listen_star(spark, data_dir))
+    return R.approx_summary_kpis(report_star(spark, data_dir))
 
 
 def release_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.release_completeness(listen_star(spark, data_dir).dim_album)
+    return R.release_completeness(report_star(spark, data_dir).dim_album)
 
 
 _MISSING = f"(release_name IS NULL OR {trim_sql('release_name')} = '')"
@@ -63,28 +63,28 @@ RANKING_PARTS = {
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_artists(listen_star(spark, data_dir))
+    return R.top_artists(report_star(spark, data_dir))
 
 
 TOP_ARTISTS_SQL = _ranking_sql("JOIN dim_artist a ON f.artist_id = a.artist_id", "a.artist_name")
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_songs(listen_star(spark, data_dir))
+    return R.top_songs(report_star(spark, data_dir))
 
 
 TOP_SONGS_SQL = _ranking_sql("JOIN dim_track t ON f.track_id = t.track_id", "t.track_name, t.artist_name")
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_users(listen_star(spark, data_dir))
+    return R.top_users(report_star(spark, data_dir))
 
 
 TOP_USERS_SQL = _ranking_sql("JOIN dim_user u ON f.user_id = u.user_id", "u.user_name")
 
 
 def top_known_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_known_releases(listen_star(spark, data_dir))
+    return R.top_known_releases(report_star(spark, data_dir))
 
 
 TOP_KNOWN_RELEASES_SQL = _ranking_sql(
@@ -95,7 +95,7 @@ TOP_KNOWN_RELEASES_SQL = _ranking_sql(
 
 
 def top_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_releases(listen_star(spark, data_dir))
+    return R.top_releases(report_star(spark, data_dir))
 
 
 TOP_RELEASES_SQL = _ranking_sql(
@@ -104,7 +104,7 @@ TOP_RELEASES_SQL = _ranking_sql(
 
 
 def listens_by_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.listens_by_time_period(listen_star(spark, data_dir))
+    return R.listens_by_time_period(report_star(spark, data_dir))
 
 
 LISTENS_BY_TIME_PERIOD_SQL = with_star(
@@ -114,7 +114,7 @@ LISTENS_BY_TIME_PERIOD_SQL = with_star(
 
 
 def listens_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.listens_by_hour(listen_star(spark, data_dir))
+    return R.listens_by_hour(report_star(spark, data_dir))
 
 
 LISTENS_BY_HOUR_SQL = with_star(
@@ -124,7 +124,7 @@ LISTENS_BY_HOUR_SQL = with_star(
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.monthly_trend(listen_star(spark, data_dir))
+    return R.monthly_trend(report_star(spark, data_dir))
 
 
 MONTHLY_TREND_SELECT = (
@@ -135,7 +135,7 @@ MONTHLY_TREND_SQL = with_star(MONTHLY_TREND_SELECT + " ORDER BY year, month")
 
 
 def latest_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.latest_months(R.monthly_trend(listen_star(spark, data_dir)))
+    return R.latest_months(R.monthly_trend(report_star(spark, data_dir)))
 
 
 LATEST_MONTHS_SQL = with_star(
@@ -146,11 +146,11 @@ FROM ({MONTHLY_TREND_SELECT} ORDER BY year DESC, month DESC LIMIT 24) m ORDER BY
 
 
 def top_song_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_song_labels(listen_star(spark, data_dir))
+    return R.top_song_labels(report_star(spark, data_dir))
 
 
 def top_release_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_release_labels(listen_star(spark, data_dir))
+    return R.top_release_labels(report_star(spark, data_dir))
 
 
 def _labelled(sql: str, name: str, label: str) -> str:

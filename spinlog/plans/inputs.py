@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spinlog.operators.staging import stage_listens
+from spinlog.operators.staging import STAGED_COLUMNS, derive_time_parts, stage_listen_rows, stage_listens
 from spinlog.operators.star import Star, star_from_staged
 from spinlog.session import use_utc
 from spinlog.sources.listens import scan_listens
@@ -33,3 +34,10 @@ def staged_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 def listen_star(spark: SparkSession, data_dir: str) -> Star:
     """The star derived lazily from the folder's raw listens."""
     return star_from_staged(staged_listens(spark, data_dir))
+
+
+def report_star(spark: SparkSession, data_dir: str) -> Star:
+    """The same star for readers that don't look at ``listen_id``, which is NULL
+    here. Without it no copies need numbering, so raw listens aren't shuffled."""
+    rows = derive_time_parts(stage_listen_rows(raw_listens(spark, data_dir)))
+    return star_from_staged(rows.withColumn("listen_id", F.lit(None).cast("string")).select(*STAGED_COLUMNS))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spinlog.operators import features as FT
 from spinlog.operators import models as M
 from spinlog.operators.recommend import recommend_tracks as recommend
-from spinlog.plans.inputs import listen_star, new_raw_listens, raw_listens
+from spinlog.plans.inputs import new_raw_listens, raw_listens, report_star
 from spinlog.plans.merge import batch_fingerprint
 from spinlog.plans.star_sql import STAR_WIDE_SELECT_BODY, STAR_WIDE_SELECT_CTE, with_star
 from spinlog.session import stable_job_dir
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 def prediction_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export dataset, written as one CSV with a header; its row and
     column counts are logged."""
-    dataset = FT.prediction_dataset(listen_star(spark, data_dir))
+    dataset = FT.prediction_dataset(report_star(spark, data_dir))
     path = stable_job_dir(spark, "prediction_dataset", data_dir)
     export_csv(dataset, path)
     written = read_csv(spark, path)
@@ -35,7 +35,7 @@ def prediction_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.training_dataset(listen_star(spark, data_dir))
+    return FT.training_dataset(report_star(spark, data_dir))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.operators import quality as Q
 from spinlog.operators import reports as R
-from spinlog.operators.star import star_from_staged
-from spinlog.plans.inputs import listen_star, staged_listens
+from spinlog.operators.star import Star
+from spinlog.plans.inputs import listen_star, report_star, staged_listens
+from spinlog.plans.refresh import read_staged, write_star
 from spinlog.plans.star_sql import trim_sql, with_star
+from spinlog.session import job_dir
+
+
+def stored_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Star]:
+    """Staged listens and their star, written once for the many checks of a run."""
+    target = job_dir(spark, "quality")
+    star = write_star(staged_listens(spark, data_dir), target)
+    return read_staged(spark, target), star
 
 
 def staging_quality_suite(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -20,16 +29,15 @@ def staging_quality_suite(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 
 
 def star_quality_suite(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return Q.star_quality_suite(listen_star(spark, data_dir), as_of)
+    return Q.star_quality_suite(stored_star(spark, data_dir)[1], as_of)
 
 
 def scheduled_quality_suite(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return Q.scheduled_quality_suite(listen_star(spark, data_dir), as_of)
+    return Q.scheduled_quality_suite(stored_star(spark, data_dir)[1], as_of)
 
 
 def schema_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = staged_listens(spark, data_dir)
-    return Q.schema_test_suite(staged, star_from_staged(staged))
+    return Q.schema_test_suite(*stored_star(spark, data_dir))
 
 
 def failed_checks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -41,7 +49,7 @@ def check_status_summary(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 
 def quality_run_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    star = listen_star(spark, data_dir)
+    star = stored_star(spark, data_dir)[1]
     return Q.quality_run_summary(Q.scheduled_quality_suite(star, as_of), R.release_completeness(star.dim_album))
 
 
@@ -50,7 +58,7 @@ def duplicate_listen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.duplicate_key_report(listen_star(spark, data_dir).dim_track, "track_id")
+    return Q.duplicate_key_report(report_star(spark, data_dir).dim_track, "track_id")
 
 
 def _check(name: str, count_sql: str, order: int) -> str:
