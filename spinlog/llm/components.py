@@ -42,7 +42,8 @@ def linked_groups(listed: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     ``listed`` holds a row for each ``value`` that an item can be found by, with
     the item's ``id`` and size ``n``; items that may be linked share a value.
     ``confirm`` takes pairs (``a``, ``b``) and returns those that are linked;
-    ``fits`` tells from two sizes whether a link is possible at all.
+    ``fits`` tells from the ``n`` of two rows whether a link is possible at all. It
+    must hold in at least one list of every linked pair.
 
     Each item is first compared with the one it shares most values with among the
     smallest ids of its lists. This joins a large group of copies in a step that

@@ -17,7 +17,9 @@ from spinlog.session import job_dir
 
 SHINGLE = 5
 SKETCH = 64
-_BUCKETS = 1 << 18
+#: Sets of up to so many shingles are kept whole beside their sketch.
+WHOLE = 256
+_BUCKETS = 1 << 20
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -39,16 +41,17 @@ def shingle_sets(texts: Texts) -> list[np.ndarray]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, two fingerprints of the whole set, and its smallest hashes."""
+    """Set size, two fingerprints of the whole set, and its smallest hashes: all
+    of a small set, else the sketch."""
     for batch in batches:
         for texts in text_slices(batch.column(1)):
             sets = shingle_sets(texts)
             prints = [mix(s.view(np.uint64) * place).sum(dtype=np.uint64) for place in _PLACES[:2] for s in sets]
             prints = np.array(prints, np.uint64).view(np.int64)
-            kept = [s[:SKETCH] for s in sets]
+            kept = [s if len(s) <= WHOLE else s[:SKETCH] for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(texts.first_row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[: len(sets)]), pa.array(prints[len(sets) :]), list_column(np.concatenate(kept), np.array([len(s) for s in kept]), pa.int64())],
-                names=["id", "n", "f1", "f2", "sketch"],
+                names=["id", "n", "f1", "f2", "found"],
             )
 
 
@@ -65,22 +68,38 @@ def _least_overlap(similarity: float) -> float:
     return similarity - 5.5 * math.sqrt(similarity * (1 - similarity) / SKETCH)
 
 
-def _probes(frequency: object, share: float):
-    """The rarest values of each sketch, as many as two sketches with enough in
-    common can't both miss. Rarity is a value's bucket count, so that values of
-    passages that many texts share are looked up last."""
+def _probes(frequency: object, share: float, percent: int):
+    """The rarest values of each set, as many as two linked sets can't both miss.
+    Rarity is a value's bucket count, so that values of passages that many texts
+    share are looked up last.
+
+    A small set is known whole, so a link's overlap has a firm lower bound.
+    ``rest`` counts the values from this one on; two sets with no rarer value in
+    common can't overlap by more. Larger sets, and those that may be linked with
+    larger ones, are looked up by their sketches, with the whole set as ``rest``."""
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequency.value
+
+        def rarest(values: np.ndarray, common: int) -> np.ndarray:
+            order = np.lexsort((values, counts[values & (_BUCKETS - 1)]))
+            return values[order[: len(values) - common + 1]]
+
         for batch in batches:
-            out = []
-            for sketch in batch.column("sketch"):
-                values = np.asarray(sketch.values)
-                order = np.lexsort((values, counts[values & (_BUCKETS - 1)]))
-                out.append(values[order[: len(values) - math.ceil(share * len(values)) + 1]])
-            lengths = np.array([len(v) for v in out], np.int64)
-            rows = np.repeat(np.arange(len(out)), lengths)
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), batch.column("n").take(pa.array(rows)), pa.array(np.concatenate(out) if out else [], pa.int64())], names=["id", "n", "value"])
+            out, rests = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            rows = []
+            for row, (n, found) in enumerate(zip(batch.column("n").to_pylist(), batch.column("found"), strict=True)):
+                values, sketched = np.asarray(found.values), np.zeros(0, np.int64)
+                if 100 * n > percent * WHOLE:
+                    sketched = rarest(values[:SKETCH], math.ceil(share * min(n, SKETCH)))
+                exact = rarest(values, -(-percent * n // 100)) if n <= WHOLE else sketched[:0]
+                alone = ~np.isin(exact, sketched)
+                out += [sketched, exact[alone]]
+                rests += [np.full(len(sketched), n), n - np.flatnonzero(alone)]
+                rows += [row] * (len(out[-1]) + len(sketched))
+            rows = pa.array(rows, pa.int64())
+            size = pa.StructArray.from_arrays([batch.column("n").take(rows), pa.array(np.concatenate(rests))], names=["n", "rest"])
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), size, pa.array(np.concatenate(out))], names=["id", "n", "value"])
 
     return probes
 
@@ -93,7 +112,7 @@ class _Linker:
     """Confirms candidate pairs: first by their sketches, then on full sets."""
 
     def __init__(self, documents: DataFrame, sketches: DataFrame, percent: int) -> None:
-        self.documents, self.sketches, self.percent = documents, sketches.select("id", "sketch"), percent
+        self.documents, self.sketches, self.percent = documents, sketches.select("id", F.slice("found", 1, SKETCH).alias("sketch")), percent
         self.share = _least_overlap(percent / 100)
 
     def _with(self, pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -117,7 +136,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     and ``kept`` (whether that is the document itself).
 
     Equal sets are one text from the start. Each text is looked up by the rarest
-    values of its sketch, and every link is confirmed on the full sets.
+    values of its sketch, or of its whole set if that is small, and every link is
+    confirmed on the full sets.
 
     A text without words is in no group; a null id has a null group and is kept.
     Rows of the same id are one document.
@@ -125,7 +145,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     spark = documents.sparkSession
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     path = os.path.join(job_dir(spark, "near-duplicates"), "sketches")
-    texts.mapInArrow(_sketches, "id long, n long, f1 long, f2 long, sketch array<long>").write.parquet(path)
+    texts.mapInArrow(_sketches, "id long, n long, f1 long, f2 long, found array<long>").write.parquet(path)
     sketches = spark.read.parquet(path)
 
     same = ["n", "f1", "f2"]
@@ -134,12 +154,12 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     distinct = sketches.join(copies.where("id = first").select("id"), "id", "left_semi")
 
     counts = np.zeros(_BUCKETS, np.int64)
-    for r in distinct.select(F.explode("sketch").alias("v")).groupBy(F.col("v").bitwiseAND(_BUCKETS - 1).alias("bucket")).count().toLocalIterator():
-        counts[r.bucket] = r["count"]
+    held = distinct.select(F.explode("found").alias("v")).groupBy(F.col("v").bitwiseAND(_BUCKETS - 1).alias("bucket")).count().toPandas()
+    counts[held["bucket"]] = held["count"]
     linker = _Linker(texts, distinct, percent)
-    probes = distinct.select("id", "n", "sketch").mapInArrow(_probes(spark.sparkContext.broadcast(counts), linker.share), "id long, n long, value long")
-    near_size = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    groups = linked_groups(probes, linker.links, near_size)
+    probes = distinct.select("id", "n", "found").mapInArrow(_probes(spark.sparkContext.broadcast(counts), linker.share, percent), "id long, n struct<n: long, rest: long>, value long")
+    may_overlap = lambda a, b: (100 + percent) * F.least(a["rest"], b["rest"]) >= percent * (a["n"] + b["n"])
+    groups = linked_groups(probes, linker.links, may_overlap)
     found = copies.join(groups.select(F.col("id").alias("first"), "component"), "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))
     out = sketches.select("id", F.col("n").alias("n_shingles")).join(found.distinct(), "id", "left")
     component = F.coalesce("component_id", "id")
