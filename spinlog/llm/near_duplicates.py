@@ -19,7 +19,7 @@ SHINGLE = 5
 SKETCH = 64
 #: Sets of up to so many shingles are kept whole beside their sketch.
 WHOLE = 256
-_BUCKETS = 1 << 20
+_BUCKETS = 1 << 18
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -154,8 +154,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     distinct = sketches.join(copies.where("id = first").select("id"), "id", "left_semi")
 
     counts = np.zeros(_BUCKETS, np.int64)
-    held = distinct.select(F.explode("found").alias("v")).groupBy(F.col("v").bitwiseAND(_BUCKETS - 1).alias("bucket")).count().toPandas()
-    counts[held["bucket"]] = held["count"]
+    for r in distinct.select(F.explode("found").alias("v")).groupBy(F.col("v").bitwiseAND(_BUCKETS - 1).alias("bucket")).count().toLocalIterator():
+        counts[r.bucket] = r["count"]
     linker = _Linker(texts, distinct, percent)
     probes = distinct.select("id", "n", "found").mapInArrow(_probes(spark.sparkContext.broadcast(counts), linker.share, percent), "id long, n struct<n: long, rest: long>, value long")
     may_overlap = lambda a, b: (100 + percent) * F.least(a["rest"], b["rest"]) >= percent * (a["n"] + b["n"])
