@@ -33,8 +33,8 @@ REJECTION_RULES = [
     ("blank_artist_name", lambda: is_blank("artist_name")),
 ]
 
-# A copy group larger than this is expanded in slices spread over tasks.
-COPIES_PER_SLICE = 1 << 20
+# Copies of one row that one task expands at a time.
+COPIES_PER_SLICE = 1 << 16
 
 
 def rejection_reason(rules=REJECTION_RULES) -> Column:
@@ -79,36 +79,21 @@ def number_copies(valid: DataFrame, slice_size: int = COPIES_PER_SLICE) -> DataF
     collapsed into one row with a multiplicity (combined map-side, which keeps
     a hot group of retries from landing whole in one task), the window then
     runs over distinct rows only, and each distinct row is expanded back into
-    its copies with consecutive numbers.  Very large copy groups are expanded
-    in slices that are spread over tasks.
+    its copies with consecutive numbers, in slices that are spread over tasks.
     """
     distinct_rows = valid.groupBy(*RAW_LISTEN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     before = Window.partitionBy(*LISTEN_KEY_COLUMNS).orderBy(
         *[F.col(c).asc_nulls_last() for c in COPY_ORDER_COLUMNS]
     ).rowsBetween(Window.unboundedPreceding, -1)
 
-    def with_first(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_first", F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1))
-
-    small = with_first(distinct_rows).filter(F.col("_copies") <= slice_size).withColumn(
-        "copy_number",
-        F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)),
-    )
-    # Keys holding a copy group too large for one task: at most
-    # rows / slice_size of them.  Only their tuples are numbered again,
-    # cut into slices and spread over tasks before expanding.
-    hot_keys = distinct_rows.filter(F.col("_copies") > slice_size).select(*LISTEN_KEY_COLUMNS).distinct()
     slices = (
-        with_first(distinct_rows.join(hot_keys, LISTEN_KEY_COLUMNS, "left_semi"))
-        .filter(F.col("_copies") > slice_size)
+        distinct_rows.withColumn("_first", F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1))
         .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / slice_size))))
         .repartition("_slice", *LISTEN_KEY_COLUMNS)
     )
     lo = F.col("_first") + F.col("_slice") * slice_size
     hi = F.least(F.col("_first") + F.col("_copies") - 1, lo + slice_size - 1)
-    large = slices.withColumn("copy_number", F.explode(F.sequence(lo, hi))).drop("_slice")
-    cols = [*RAW_LISTEN_COLUMNS, "copy_number"]
-    return small.select(*cols).unionByName(large.select(*cols))
+    return slices.select(*RAW_LISTEN_COLUMNS, F.explode(F.sequence(lo, hi)).alias("copy_number"))
 
 
 def assign_listen_id(numbered: DataFrame) -> DataFrame:
