@@ -111,10 +111,16 @@ def test_lines_of_earlier_documents_go(spark, nothing):
     line, other = prose(60, 12), prose(61, 12)
     texts = [f"{line}\nshort\n{line}", f"short\n{line[:20]}x{line[20:]}\n{other}", None, "", f"{other[:-1]}\n\nown"]
     rows = line_dedup.drop_repeated_lines(spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, line int")).collect()
-    assert {r.doc_id: r.text for r in rows} == {0: f"{line}\nshort", 1: f"short\n{other}", 2: None, 3: "", 4: "\nown"}
+    assert {r.doc_id: r.text for r in rows} == {0: f"{line}\nshort", 1: other, 2: None, 3: "", 4: "\nown"}
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_of_earlier_documents_go_if_equal(spark):
+    texts = ["All rights reserved.\n\none\none\n \ntwo", "own\n\nAll rights reserved.\n \nAll rights reserved", "two\n\n\nTwo"]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.dropped_lines) for r in rows} == {0: ("All rights reserved.\n\none\n \ntwo", 1), 1: ("own\n\n \nAll rights reserved", 1), 2: ("\n\nTwo", 1)}
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
