@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from spinlog.llm import decontamination, html_text, line_dedup, near_duplicates, packing, quality_rules, quality_votes, secrets, token_counts, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -94,6 +95,14 @@ def test_near_duplicates_equal_all_pairs(documents, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_that_are_80_percent_alike(spark):
+    texts = [BASE, edited(BASE, range(20, 300, 60)), edited(BASE, range(5, 300, 30))]
+    alike = [len(shingles(BASE) & shingles(t)) / len(shingles(BASE) | shingles(t)) for t in texts]
+    assert 0.8 < alike[1] < 0.85 and alike[2] < 0.8
+    documents = spark.createDataFrame([(0, texts[0]), (1, texts[1]), (2, texts[2])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, documents, "").collect()) == [0, 2]
+
+
 def test_benchmark_items_are_found_with_edits_and_layout_changes(spark, nothing):
     item = prose(50, 40)
     texts = [f"{prose(51, 90)}\n{item.upper()} {prose(52, 90)}", f"{prose(53, 30)} {item.replace(' ', '  ', 5).replace('a', '', 2)}", prose(54, 900), None, "", item[: len(item) // 2]]
