@@ -122,23 +122,42 @@ def subtree_digests(source: str) -> list[int]:
 def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
     """Text blocks of the page in order, one a line, without template subtrees
     and without elements marked as something else. Where the page has an article
-    or main element, only text inside it counts."""
-    root = parse(source)
-    blocks: list[list[str]] = [[]]
-    todo: list[tuple[str | Element, bool] | None] = [(root, not root.has_main)]
+    or main element, only text inside it counts.
+
+    Comments and teasers can be articles too, so a marked element is left out
+    with the articles it holds. Only if no text is left otherwise is it the
+    page's wrapper, such as a form around everything, and opened."""
+    root, opened = parse(source), 0
+    while True:
+        text, closed = _text_within(root, source, template, opened)
+        if text or not closed:
+            return text
+        opened += 1
+
+
+def _text_within(root: Element, source: str, template: frozenset[int], opened: int) -> tuple[str, bool]:
+    """The text found through up to ``opened`` marked elements, one in another,
+    and whether more of them hold an article or main element."""
+    closed, blocks = False, [[]]
+    todo: list[tuple[str | Element, bool, int] | None] = [(root, not root.has_main, opened)]
     while todo:
         item = todo.pop()
         if item is None:
             blocks.append([])
             continue
-        node, inside = item
+        node, inside, left = item
         if isinstance(node, str):
             if inside:
                 blocks[-1].append(html.unescape(node))
             continue
         if node.tag == "br":
             blocks[-1].append(" ")
-        if node.marked or not (inside or node.has_main or node.tag in _MAIN):
+        if node.marked:
+            closed |= node.has_main and not left
+            if not (node.has_main and left):
+                continue
+            left -= 1
+        if not (inside or node.has_main or node.tag in _MAIN):
             continue
         if template and _may_be_template(node, inside and root.has_main) and _digest(node, source) in template:
             continue
@@ -146,9 +165,9 @@ def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
             blocks.append([])
             todo.append(None)
         inside = inside or node.tag in _MAIN
-        todo += [(c, inside) for c in reversed(node.children)]
+        todo += [(c, inside, left) for c in reversed(node.children)]
     lines = (" ".join("".join(b).split()) for b in blocks)
-    return "\n".join(line for line in lines if line)
+    return "\n".join(line for line in lines if line), closed
 
 
 def _host(url: str) -> Column:

@@ -202,3 +202,9 @@ def test_main_text_of_pages(spark):
     rows = [(i, "http://a.example/x", plain.format(i)) for i in range(12)] + [(20, None, None), (21, "http://b.example/", plain.format("alone")), (22, "", "<p")]
     texts = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert texts == {i: f"Story {i}" for i in range(12)} | {20: "", 21: "Site of things\nStory alone", 22: "<p"}
+
+
+@pytest.mark.parametrize("wrapper", ["<form id='page'>{}</form>", "<div class='layout has-sidebar'>{}</div>", "<main><div class='has-sidebar'>{}</div></main>", "<form><div class='has-sidebar'>{}</div></form>"])
+def test_main_text_inside_a_marked_wrapper(wrapper):
+    page = "<nav>menu</nav><article><p>Story</p><div class='comments'><article>nice</article></div></article><aside>more</aside>"
+    assert html_text.main_text(wrapper.format(page)) == html_text.main_text(page) == "Story"
