@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +24,29 @@ _BUCKETS = 1 << 18
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
-def shingle_sets(texts: Texts) -> list[np.ndarray]:
-    """The sorted distinct 64-bit hashes of each text's five-word shingles. A
-    shorter text is one shingle; a text without words has none. A-Z equals a-z."""
+def shingle_sets(texts: Texts, shingle: int = SHINGLE) -> list[np.ndarray]:
+    """The sorted distinct 64-bit hashes of each text's shingles of so many (up to
+    five) words. A shorter text is one shingle; a text without words has none. A-Z equals a-z."""
     words = split_words(texts)
     hashes, n = span_hashes(texts, words.starts, words.ends, fold_case=True), len(texts.offsets) - 1
     bounds = np.searchsorted(words.rows, np.arange(n + 1))
-    padded = np.concatenate([hashes, np.zeros(SHINGLE, np.uint64)])
+    padded = np.concatenate([hashes, np.zeros(shingle, np.uint64)])
     left = bounds[words.rows + 1] - np.arange(len(hashes))
     joined = np.zeros(len(hashes), np.uint64)
-    for i, place in enumerate(_PLACES):
+    for i, place in enumerate(_PLACES[:shingle]):
         joined += np.where(left > i, padded[i : i + len(hashes)] * place, np.uint64(0))
-    joined = mix(joined + np.minimum(left, SHINGLE).astype(np.uint64)).view(np.int64)
+    joined = mix(joined + np.minimum(left, shingle).astype(np.uint64)).view(np.int64)
     size = np.diff(bounds)
-    ends = bounds[:-1] + np.where(size >= SHINGLE, size - SHINGLE + 1, np.minimum(size, 1))
+    ends = bounds[:-1] + np.where(size >= shingle, size - shingle + 1, np.minimum(size, 1))
     return [np.unique(joined[a:b]) for a, b in zip(bounds[:-1], ends, strict=True)]
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     """Set size, two fingerprints of the whole set, and its smallest hashes: all
     of a small set, else the sketch."""
     for batch in batches:
         for texts in text_slices(batch.column(1)):
-            sets = shingle_sets(texts)
+            sets = shingle_sets(texts, shingle)
             prints = [mix(s.view(np.uint64) * place).sum(dtype=np.uint64) for place in _PLACES[:2] for s in sets]
             prints = np.array(prints, np.uint64).view(np.int64)
             kept = [s if len(s) <= WHOLE else s[:SKETCH] for s in sets]
@@ -55,10 +56,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch.column(1)):
-            sets = shingle_sets(texts)
+            sets = shingle_sets(texts, shingle)
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first_row, len(sets)), list_column(np.concatenate(sets), np.array([len(s) for s in sets]), pa.int64())], names=["id", "shingles"])
 
 
@@ -111,9 +112,9 @@ def _common(a: str, b: str) -> Column:
 class _Linker:
     """Confirms candidate pairs: first by their sketches, then on full sets."""
 
-    def __init__(self, documents: DataFrame, sketches: DataFrame, percent: int) -> None:
+    def __init__(self, documents: DataFrame, sketches: DataFrame, percent: int, shingle: int) -> None:
         self.documents, self.sketches, self.percent = documents, sketches.select("id", F.slice("found", 1, SKETCH).alias("sketch")), percent
-        self.share = _least_overlap(percent / 100)
+        self.share, self.sets = _least_overlap(percent / 100), partial(_sets, shingle=shingle)
 
     def _with(self, pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
         first, second = (values.select(F.col("id").alias(side), F.col(name).alias(f"{name}_{side}")) for side in ("a", "b"))
@@ -124,13 +125,13 @@ class _Linker:
         both = self._with(pairs, self.sketches, "sketch").withColumn("least", union)
         likely = both.where(F.size(F.array_intersect(F.array_intersect("least", "sketch_a"), F.col("sketch_b"))) >= self.share * F.size("least")).select("a", "b").checkpoint()
         wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-        sets = self.documents.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(_sets, "id long, shingles array<long>")
+        sets = self.documents.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(self.sets, "id long, shingles array<long>")
         full = self._with(likely, sets, "shingles").select("a", "b", F.size("shingles_a").alias("na"), F.size("shingles_b").alias("nb"), _common("shingles_a", "shingles_b").alias("n"))
         return full.where(100 * F.col("n") >= self.percent * (F.col("na") + F.col("nb") - F.col("n"))).select("a", "b").checkpoint()
 
 
-def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Groups documents whose sets of five-word shingles overlap by ``percent``
+def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
+    """Groups documents whose sets of ``shingle``-word shingles overlap by ``percent``
     or more of their union, directly or through others. Returns per document
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in the group)
     and ``kept`` (whether that is the document itself).
@@ -145,7 +146,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     spark = documents.sparkSession
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     path = os.path.join(job_dir(spark, "near-duplicates"), "sketches")
-    texts.mapInArrow(_sketches, "id long, n long, f1 long, f2 long, found array<long>").write.parquet(path)
+    texts.mapInArrow(partial(_sketches, shingle=shingle), "id long, n long, f1 long, f2 long, found array<long>").write.parquet(path)
     sketches = spark.read.parquet(path)
 
     same = ["n", "f1", "f2"]
@@ -156,7 +157,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     counts = np.zeros(_BUCKETS, np.int64)
     for r in distinct.select(F.explode("found").alias("v")).groupBy(F.col("v").bitwiseAND(_BUCKETS - 1).alias("bucket")).count().toLocalIterator():
         counts[r.bucket] = r["count"]
-    linker = _Linker(texts, distinct, percent)
+    linker = _Linker(texts, distinct, percent, shingle)
     probes = distinct.select("id", "n", "found").mapInArrow(_probes(spark.sparkContext.broadcast(counts), linker.share, percent), "id long, n struct<n: long, rest: long>, value long")
     may_overlap = lambda a, b: (100 + percent) * F.least(a["rest"], b["rest"]) >= percent * (a["n"] + b["n"])
     groups = linked_groups(probes, linker.links, may_overlap)

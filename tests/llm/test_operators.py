@@ -130,6 +130,13 @@ def test_short_lines_of_earlier_documents_go_if_equal(spark):
     assert {r.doc_id: (r.text, r.dropped_lines) for r in rows} == {0: ("All rights reserved.\n\none\n \ntwo", 1), 1: ("own\n\n \nAll rights reserved", 1), 2: ("\n\nTwo", 1)}
 
 
+def test_long_lines_with_changed_words_and_edits_in_any_script_go(spark):
+    line, chinese = prose(62, 100), "".join(chr(0x4E00 + 7 * i) for i in range(40))
+    texts = [f"{line}\n{chinese}", f"{edited(line, [30, 70])}\nown", f"{chinese[:9]}ab{chinese[11:]}\nmine", edited(line, range(0, 100, 4))]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "own", 2: "mine", 3: texts[3]}
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
