@@ -64,9 +64,14 @@ def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Record
 
 
 def _least_overlap(similarity: float) -> float:
-    """Share of a union sketch that two sets of this similarity have in common,
-    less 5.5 standard deviations: one link in fifty million falls below."""
-    return similarity - 5.5 * math.sqrt(similarity * (1 - similarity) / SKETCH)
+    """Share of a union sketch that two sets of this similarity have in common, but
+    for one link in fifty million: the exact binomial tail."""
+    missed = 0.0
+    for common in range(SKETCH):
+        missed += math.comb(SKETCH, common) * similarity**common * (1 - similarity) ** (SKETCH - common)
+        if missed > 2e-8:
+            return common / SKETCH
+    return 1.0
 
 
 def _probes(frequency: object, share: float, percent: int):
@@ -110,24 +115,34 @@ def _common(a: str, b: str) -> Column:
 
 
 class _Linker:
-    """Confirms candidate pairs: first by their sketches, then on full sets."""
+    """Confirms candidate pairs on full sets. Large sets are compared by their
+    sketches first."""
 
     def __init__(self, documents: DataFrame, sketches: DataFrame, percent: int, shingle: int) -> None:
-        self.documents, self.sketches, self.percent = documents, sketches.select("id", F.slice("found", 1, SKETCH).alias("sketch")), percent
+        self.documents, self.sketches, self.percent = documents, sketches.select("id", F.struct("n", "found").alias("sketch")), percent
         self.share, self.sets = _least_overlap(percent / 100), partial(_sets, shingle=shingle)
 
     def _with(self, pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
         first, second = (values.select(F.col("id").alias(side), F.col(name).alias(f"{name}_{side}")) for side in ("a", "b"))
         return pairs.join(first, "a").join(second, "b")
 
+    def _overlap(self, common: Column, a: Column, b: Column) -> Column:
+        return 100 * common >= self.percent * (a + b - common)
+
     def links(self, pairs: DataFrame) -> DataFrame:
-        union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
-        both = self._with(pairs, self.sketches, "sketch").withColumn("least", union)
-        likely = both.where(F.size(F.array_intersect(F.array_intersect("least", "sketch_a"), F.col("sketch_b"))) >= self.share * F.size("least")).select("a", "b").checkpoint()
-        wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
+        both = self._with(pairs, self.sketches, "sketch")
+        a, b = F.col("sketch_a"), F.col("sketch_b")
+        whole = (a["n"] <= WHOLE) & (b["n"] <= WHOLE)
+        linked = self._overlap(F.size(F.array_intersect(a["found"], b["found"])), a["n"], b["n"])
+        first, second = (F.slice(s["found"], 1, SKETCH) for s in (a, b))
+        union = F.slice(F.array_sort(F.array_union(first, second)), 1, SKETCH)
+        close = F.size(F.array_intersect(F.array_intersect(union, first), second)) >= self.share * F.size(union)
+        likely = both.where(F.when(whole, linked).otherwise(close)).select("a", "b", whole.alias("whole")).checkpoint()
+        large = likely.where("NOT whole").select("a", "b")
+        wanted = large.select(F.col("a").alias("id")).union(large.select("b")).distinct()
         sets = self.documents.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(self.sets, "id long, shingles array<long>")
-        full = self._with(likely, sets, "shingles").select("a", "b", F.size("shingles_a").alias("na"), F.size("shingles_b").alias("nb"), _common("shingles_a", "shingles_b").alias("n"))
-        return full.where(100 * F.col("n") >= self.percent * (F.col("na") + F.col("nb") - F.col("n"))).select("a", "b").checkpoint()
+        full = self._with(large, sets, "shingles").where(self._overlap(_common("shingles_a", "shingles_b"), F.size("shingles_a"), F.size("shingles_b")))
+        return likely.where("whole").select("a", "b").union(full.select("a", "b")).checkpoint()
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:

@@ -3,6 +3,7 @@ cases. Texts, labels and secrets here are made up for the tests."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -95,6 +96,14 @@ def test_near_duplicates_equal_all_pairs(documents, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_sketches_miss_one_link_in_fifty_million(similarity):
+    size = near_duplicates.SKETCH
+    least = near_duplicates._least_overlap(similarity) * size
+    missed = sum(math.comb(size, k) * similarity**k * (1 - similarity) ** (size - k) for k in range(size) if k < least)
+    assert 0 < missed <= 1 / 50_000_000
+
+
 def test_corpus_keeps_one_of_texts_that_are_80_percent_alike(spark):
     texts = [BASE, edited(BASE, range(20, 300, 60)), edited(BASE, range(5, 300, 30))]
     alike = [len(shingles(BASE) & shingles(t)) / len(shingles(BASE) | shingles(t)) for t in texts]
