@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import decontamination, html_text, line_dedup, near_duplicates, packing, quality_rules, quality_votes, secrets, token_counts, toxicity
+from spinlog.llm import decontamination, html_text, line_dedup, near_duplicates, packing, quality_rules, quality_votes, secrets, source_divergence, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document has too."""
     documents = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return documents.select("doc_id", "text", "dropped_lines")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of words, and
+    the 50 most typical words of each."""
+    return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
