@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import decontamination, html_text, line_dedup, near_duplicates, packing, quality_rules, quality_votes, secrets, source_divergence, token_counts, toxicity
+from spinlog.llm import decontamination, html_text, licenses, line_dedup, near_duplicates, packing, quality_rules, quality_votes, secrets, source_divergence, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +103,22 @@ def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language lie apart in their use of words, and
     the 50 most typical words of each."""
     return source_divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named or quoted in every document, with a summary of where the
+    names stand."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents"))
+    named = F.filter("licenses", lambda x: x["named"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+    starts = F.transform(named, lambda x: x["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda x: x["share"])), F.lit(0.0)).alias("score"),
+    )
