@@ -8,15 +8,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import decontamination, html_text, licenses, line_dedup, near_duplicates, packing, quality_rules, quality_votes, secrets, source_divergence, token_counts, toxicity
+from spinlog.llm import decontamination, html_text, licenses, line_dedup, near_duplicates, packing, quality_rules, quality_votes, secrets, source_divergence, token_alignment, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +122,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("licenses")).alias("labels"),
         F.coalesce(F.array_max(F.transform("licenses", lambda x: x["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond in
+    every document."""
+    documents = _table(spark, data_dir, "documents")
+    return token_alignment.align_tokenizers(documents, _tokenizer(), _tokenizer("piece_bpe_32k.model")).documents

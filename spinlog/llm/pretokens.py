@@ -27,7 +27,7 @@ class WideGap(Exception):
     """A space stands beside other white space."""
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """Vocabulary files write a byte as its Latin-1 character if that is
     visible, and as a character from U+0100 on, in byte order, otherwise."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -43,7 +43,7 @@ def _rank_encoder(model: dict, added: set[str]) -> Callable[[str], list[int]] |
     split = model["pre_tokenizer"] or {}
     if merged != list(range(256, len(vocab))) or model["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
         return None
-    symbol = _byte_of_symbol()
+    symbol = byte_of_symbol()
     ranks = {bytes(symbol[c] for c in token): i for token, i in vocab.items()}
     return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
@@ -52,14 +52,21 @@ class Encoder:
     """Encodes texts as ``tokenizer_json`` does, without begin, end or padding.
 
     Strings of added special tokens inside a text become those tokens, as the
-    tokenizer does by default."""
+    tokenizer does by default, or stay plain text without ``specials``."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, specials: bool = True) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = {t.content for t in self._tokenizer.get_added_tokens_decoder().values()}
         self._plain = _rank_encoder(json.loads(tokenizer_json), self._added)
+        if not specials:
+            self._tokenizer.encode_special_tokens = True
+            self._added = set()
+
+    def vocabulary(self) -> list[str]:
+        """Tokens as the file writes them, by id."""
+        return [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
 
     def ids(self, text: str) -> list[int]:
         if self._plain is None or any(t in text for t in self._added):
