@@ -14,29 +14,54 @@ run instead of word by word.
 from __future__ import annotations
 
 import itertools
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinlog.llm.expressions import ascii_lower_matches
-
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: Distinct terms a task holds before it passes their counts on.
+HELD_TERMS = 1 << 20
 UNIT = 1_000_000_000
 PRIOR = 5
 #: Distinct count patterns that are compared at once; a power of two.
 BLOCK = 4096
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of each source's terms, summed over a task's
+    texts. Terms are cut from UTF-8 bytes: every byte of a non-ASCII character
+    belongs to a term, and lower case of bytes changes A-Z only."""
+    occurrences, documents = defaultdict(Counter), defaultdict(Counter)
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        for (lang, source), n in occurrences.items():
+            of = documents[lang, source]
+            columns = [[lang] * len(n), [source] * len(n), list(n), list(n.values()), [of[t] for t in n]]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()))], ["lang", "source", "term", "n", "documents"])
+        occurrences.clear()
+        documents.clear()
+
+    for batch in batches:
+        for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
+            terms = TERM.findall(text.lower())
+            occurrences[lang, source].update(terms)
+            documents[lang, source].update(set(terms))
+        if sum(map(len, occurrences.values())) > HELD_TERMS:
+            yield from passed_on()
+    yield from passed_on()
+
+
 def vocabulary(texts: DataFrame, min_documents: int) -> DataFrame:
     """Terms in at least ``min_documents`` documents of a language, from ``lang``,
     ``source`` and ``text``: ``lang``, ``term``, ``total`` and ``counts``, the
     occurrences in each source that has any, ordered by source."""
-    words = texts.select("lang", "source", ascii_lower_matches(F.col("text"), TERM).alias("words"))
-    tagged = lambda terms, first: F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(first).alias("first")))
-    rows = words.select("lang", "source", F.inline(F.concat(tagged(F.col("words"), 0), tagged(F.array_distinct("words"), 1))))
-    by_source = rows.groupBy("lang", "source", "term").agg(F.sum(1 - F.col("first")).alias("n"), F.sum("first").alias("documents"))
+    counted = texts.select("lang", "source", F.col("text").cast("binary")).mapInArrow(_count_terms, "lang string, source string, term binary, n long, documents long")
+    by_source = counted.groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     by_term = by_source.groupBy("lang", "term").agg(
         F.sum("documents").alias("documents"), F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("counts")
     )
