@@ -92,8 +92,10 @@ def find_licenses(
     diagonals = votes.groupBy(*key, *passage, (F.col("at") - F.col("i")).alias("diagonal")).agg(
         F.expr("bit_or(shiftleft(1L, i))").alias("seen"), F.min("at").alias("start"), (F.max("at") + 2).alias("end")
     )
-    # A passage's own diagonals hold more than a chance pair or two of a long notice.
-    strong = diagonals.where("passage IS NULL OR bit_count(seen) * 8 >= pairs").repartition("id", "text_hash")
+    # A quote's diagonals hold more than a chance pair or two of a long notice.
+    # Other votes go, but for those that stand for a document as its first row.
+    quoted = F.col("passage").isNotNull() & (F.bit_count("seen") * 8 >= F.col("pairs"))
+    strong = diagonals.where(quoted | F.col("start").isNull() | (F.col("start") == 0)).withColumn("passage", F.when(quoted, F.col("passage"))).repartition("id", "text_hash")
     along = Window.partitionBy("id", "text_hash", "passage").orderBy("diagonal")
     apart = F.col("named") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT, F.lit(True))
     quotes = (
@@ -104,6 +106,6 @@ def find_licenses(
     )
     share = F.col("found") / F.col("pairs")
     span = F.struct(F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "label", "named", share.alias("share"))
-    enough = share >= F.when(F.col("named"), 1.0).otherwise(min_share)
+    enough = F.col("passage").isNotNull() & (share >= F.when(F.col("named"), 1.0).otherwise(min_share))
     found = quotes.groupBy(*key).agg(F.sort_array(F.collect_list(F.when(enough, span))).alias("licenses"))
     return found.select(F.col("id").alias(id), "n_words", "licenses")

@@ -28,6 +28,7 @@ TEXTS = [
     NOTICE.replace("source and binary", "source, object and even binary").replace("are permitted", "is allowed"),
     " ".join(random.Random(1).sample(NOTICE.split(), len(NOTICE.split()))),
     "mit license " * 2000,
+    "this is the first pair of a notice",
 ]
 
 
