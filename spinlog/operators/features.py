@@ -9,6 +9,8 @@ partly reveal the label; holdout scores therefore overstate real accuracy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,61 +185,52 @@ def popularity_features(training: DataFrame) -> DataFrame:
 BOUNDED_FEATURES = {"day_of_week": 7, "time_period": 4}
 
 
-def category_codes(training: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """0-based codes of each categorical input in code-point order of its values.
+# Inputs that also count how often their value was listened to.
+TOTALS = {"track_id": "track_total_listens", "artist_id": "artist_total_listens", "user_name": "user_total_listens"}
+
+
+def encoders(training: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """``code`` and ``total`` of every value of each categorical input: 0-based
+    codes in code-point order, and the listens of all rows with the value.
 
-    Users, tracks and artists are coded by a distributed sort of their
+    Kept beside a model, the table encodes later listens as the model learned
+    them. Users, tracks and artists are coded by a distributed sort of their
     distinct values, so no vocabulary is held on the driver or in one task;
     weekdays and day parts (at most 7 and 4 values) are ranked directly.
     """
     parts = []
     for feat in features:
-        values = training.select(F.col(feat).alias("value")).filter(F.col("value").isNotNull()).distinct()
+        values = training.groupBy(F.col(feat).alias("value")).agg(F.sum("listen_count").alias("total")).filter(F.col("value").isNotNull())
         if feat in BOUNDED_FEATURES:
             coded = values.withColumn("code", F.row_number().over(Window.orderBy("value")) - 1)
         else:
             coded = ordered_positions(values, [F.col("value").asc()], out="code")
-        parts.append(coded.select(F.lit(feat).alias("feature"), "value", F.col("code").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(coded.select(F.lit(feat).alias("feature"), "value", F.col("code").cast("long"), "total"))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _attach_code(df: DataFrame, codes: DataFrame, feat: str, small: bool) -> DataFrame:
-    mapping = codes.filter(F.col("feature") == feat).select(
-        F.col("value").alias(feat), F.col("code").alias(f"{feat}_encoded")
-    )
-    return df.join(F.broadcast(mapping) if small else mapping, feat, "left")
+def category_codes(training: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """The codes alone: ``feature``, ``value`` and ``code``."""
+    return encoders(training, features).drop("total")
 
 
-def feature_vectors(popular: DataFrame, codes: DataFrame) -> DataFrame:
+def feature_vectors(training: DataFrame, encoders: DataFrame, unseen_code: int | None = None) -> DataFrame:
     """The 11 numeric features, in model order, and the label per training row.
 
-    Weekday and day-part code tables hold at most 7 and 4 rows and are
-    broadcast; the user, track and artist code tables grow with the data.
+    A value's code and listen total come with one join. Weekday and day-part
+    tables hold at most 7 and 4 rows and are broadcast; those of users, tracks
+    and artists grow with the data. With ``unseen_code``, values that the encoders
+    don't know have this code and a total of 0; otherwise they are NULL.
     """
-    df = popular
+    df = label_repeats(training)
     for feat in CATEGORICAL_FEATURES:
-        df = _attach_code(df, codes, feat, small=feat in ("day_of_week", "time_period"))
-    values = [
-        F.col("user_name_encoded"),
-        F.col("track_id_encoded"),
-        F.col("artist_id_encoded"),
-        F.col("day_of_week_encoded"),
-        F.col("time_period_encoded"),
-        F.col("is_weekend").cast("int"),
-        F.col("month"),
-        F.col("hour"),
-        F.col("track_total_listens"),
-        F.col("artist_total_listens"),
-        F.col("user_total_listens"),
-    ]
-    return df.select(
-        *ROW_KEY_COLUMNS,
-        F.array(*[v.cast("double") for v in values]).alias("features"),
-        "repeated_listen",
-    )
+        known = encoders.filter(F.col("feature") == feat)
+        known = known.select(F.col("value").alias(feat), F.col("code").alias(f"{feat}_encoded"), F.col("total").alias(TOTALS.get(feat, "_")))
+        df = df.join(F.broadcast(known) if feat in BOUNDED_FEATURES else known, feat, "left").drop("_")
+    if unseen_code is not None:
+        df = df.fillna({f"{feat}_encoded": unseen_code for feat in CATEGORICAL_FEATURES} | dict.fromkeys(TOTALS.values(), 0))
+    values = [F.col(name).cast("int") if name == "is_weekend" else F.col(name) for name in FEATURE_NAMES]
+    return df.select(*ROW_KEY_COLUMNS, F.array(*[v.cast("double") for v in values]).alias("features"), "repeated_listen")
 
 
 def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:

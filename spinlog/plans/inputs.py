@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,9 @@ def listen_star(spark: SparkSession, data_dir: str) -> Star:
     return star_from_staged(staged_listens(spark, data_dir))
 
 
-def report_star(spark: SparkSession, data_dir: str) -> Star:
+def report_star(spark: SparkSession, data_dir: str, read: Callable[[SparkSession, str], DataFrame] = raw_listens) -> Star:
     """The same star for readers that don't look at ``listen_id``, which is NULL
-    here. Without it no copies need numbering, so raw listens aren't shuffled."""
-    rows = derive_time_parts(stage_listen_rows(raw_listens(spark, data_dir)))
+    here. Without it no copies need numbering, so raw listens aren't shuffled.
+    ``read`` chooses the delivery."""
+    rows = derive_time_parts(stage_listen_rows(read(spark, data_dir)))
     return star_from_staged(rows.withColumn("listen_id", F.lit(None).cast("string")).select(*STAGED_COLUMNS))

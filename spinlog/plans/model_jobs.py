@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 
 from spinlog.operators import features as FT
 from spinlog.operators import models as M
+from spinlog.operators.backtest import newly_played, ranking_quality
+from spinlog.operators.collaborative import learn_tastes, recommend_unheard
 from spinlog.operators.recommend import recommend_tracks as recommend
+from spinlog.operators.staging import stage_listen_rows
 from spinlog.plans.inputs import new_raw_listens, raw_listens, report_star
 from spinlog.plans.merge import batch_fingerprint
 from spinlog.plans.star_sql import STAR_WIDE_SELECT_BODY, STAR_WIDE_SELECT_CTE, with_star
@@ -58,13 +62,28 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.category_codes(training_dataset(spark, data_dir))
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     training = training_dataset(spark, data_dir).checkpoint(eager=True)
-    return FT.feature_vectors(FT.popularity_features(training), FT.category_codes(training))
+    return FT.feature_vectors(training, FT.encoders(training).checkpoint(eager=True))
 
 
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _vectors(spark, data_dir)
+def _kept(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, made and written first where there is none."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if not any(m in str(err) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            raise
+    write_table(make(), path)
+    return spark.read.parquet(path)
+
+
+def _training_and_encoders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training set of this input and the codes and totals of its values,
+    written once. A model must be asked with the encoders it was fitted with."""
+    root = _model_root(spark, data_dir)
+    training = _kept(spark, os.path.join(root, "training"), lambda: training_dataset(spark, data_dir))
+    return training, _kept(spark, os.path.join(root, "encoders"), lambda: FT.encoders(training))
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -72,13 +91,7 @@ def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     folder and a content fingerprint of its listens) and read back by every
     model query, so both models and their reports see the same split."""
     path = os.path.join(_model_root(spark, data_dir), f"split_seed_{seed}")
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if not any(m in str(err) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
-            raise
-    write_table(FT.stratified_split(_vectors(spark, data_dir), 0.2, seed), path)
-    return spark.read.parquet(path)
+    return _kept(spark, path, lambda: FT.stratified_split(FT.feature_vectors(*_training_and_encoders(spark, data_dir)), 0.2, seed))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +103,7 @@ MODEL_CLASSES = {"logistic_regression": LogisticRegressionModel, "random_forest"
 
 # Part of the key of kept splits and models; raise it when the features, the
 # split or the model settings change, so older results are not reused.
-MODEL_FORMAT = 1
+MODEL_FORMAT = 2
 
 
 def _model_root(spark: SparkSession, data_dir: str) -> str:
@@ -162,6 +175,17 @@ def repeat_probability_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.repeat_probability_top(pred, rows.filter(F.col("is_test")))
 
 
+def score_new_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept forest's scores of the listens in ``new_listens``, written as a
+    table. Listeners, tracks and artists it never saw have the code -1 and no
+    listens; nothing is fitted again unless there is no forest yet."""
+    model = _fitted(spark, data_dir, "random_forest", _split(spark, data_dir).filter(~F.col("is_test")))
+    rows = FT.training_dataset(report_star(spark, data_dir, new_raw_listens))
+    path = stable_job_dir(spark, "score_new_listens", data_dir)
+    write_table(M.score(model, FT.feature_vectors(rows, _training_and_encoders(spark, data_dir)[1], unseen_code=-1)), path)
+    return spark.read.parquet(path)
+
+
 def repeat_listen_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers on one split, with holdout accuracy, precision, recall and F1."""
     rows = _split(spark, data_dir)
@@ -193,6 +217,38 @@ def recommend_for_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(_stored_popularity(spark, data_dir), users=users)
 
 
+def _personal(training: DataFrame, item: str) -> DataFrame:
+    """Every listener's ten best unheard values of the column ``item``."""
+    plays = training.groupBy("user_name", F.col(item).alias("item")).agg(F.sum("listen_count").alias("listen_count"))
+    if plays.isEmpty():
+        return plays.select("user_name", F.lit(0).alias("rank"), "item", F.lit(0.0).alias("score"))
+    return recommend_unheard(learn_tastes(plays))
+
+
+def personal_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unheard tracks and ten unheard artists for every listener, from two
+    models of who played what how often."""
+    training = _stored_popularity(spark, data_dir)
+    names = training.groupBy(F.col("track_id").alias("item")).agg(F.first("track_name").alias("track_name"), F.first("track_artist_name").alias("artist_name"))
+    tracks = _personal(training, "track_id").join(names, "item").select("user_name", F.lit("track").alias("item_type"), "rank", F.col("item").alias("track_id"), "track_name", "artist_name", "score")
+    no_track = F.lit(None).cast("string")
+    artists = _personal(training, "artist_name").select("user_name", F.lit("artist"), "rank", no_track, no_track, "item", "score")
+    return tracks.union(artists)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well popular and personal track recommendations, made from ``listens``,
+    foretell what listeners newly played in ``new_listens``."""
+    staged = [stage_listen_rows(read(spark, data_dir)) for read in (raw_listens, new_raw_listens)]
+    relevant = newly_played(*staged).checkpoint()
+    training = _stored_popularity(spark, data_dir)
+    users = relevant.select("user_name").distinct()
+    lists = {"popularity": recommend(training, users=users), "collaborative": _personal(training, "track_id").withColumnRenamed("item", "track_id")}
+    judged = [ranking_quality(rows, relevant).withColumn("name", F.lit(name)) for name, rows in lists.items()]
+    value = lambda name, measure: F.max(F.when(F.col("name") == name, F.col(measure))).alias(f"{name}_{measure}_at_10")
+    return judged[0].union(judged[1]).agg(F.max("listeners").alias("evaluated_users"), *(value(name, m) for name in lists for m in ("map", "ndcg")))
+
+
 # ---- DuckDB statements of the deterministic queries ----
 
 _PRED_GROUPS = ", ".join(FT.PREDICTION_GROUP_COLUMNS)
