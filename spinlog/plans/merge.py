@@ -87,8 +87,12 @@ class ListenStore:
         build = self._last_build()
         if build is None:
             return False
-        merges = self._log().filter((F.col("kind") == "merge") & (F.col("version") > build[0]))
-        return merges.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return batch_id in self._merged(build[0])
+
+    def _merged(self, build: int) -> set[str]:
+        """Batches merged into the build of this version; one log row for each."""
+        merges = self._log().filter((F.col("kind") == "merge") & (F.col("version") > build))
+        return {row.batch_id for row in merges.select("batch_id").collect()}
 
     def _commit(self, version: int, kind: str, batch_id: str) -> None:
         row = self.spark.createDataFrame([(version, kind, batch_id)], "version int, kind string, batch_id string")
@@ -106,26 +110,30 @@ class ListenStore:
             raise RuntimeError(f"no committed star under {self.root}")
         return v
 
-    def rebuild(self, raw: DataFrame) -> S.Star:
+    def rebuild(self, raw: DataFrame, later: DataFrame | None = None) -> S.Star:
         """Commit a full build of ``raw`` as the next version. If the latest build
-        was of the same rows, it stays, with what was merged into it since."""
+        was of the same rows, it stays, with what was merged into it since.
+        With ``later``, the delivery to be merged next, it only stays if nothing
+        else was merged, so a replaced delivery leaves no rows behind."""
         batch_id = batch_fingerprint(raw)
         build = self._last_build()
         if build is not None and build[1] == batch_id:
-            return self.star()
+            if later is None or self._merged(build[0]) <= {batch_fingerprint(later)}:
+                return self.star()
         current = self.current_version()
         version = 0 if current is None else current + 1
         write_star(stage_listens(raw), self.version_dir(version))
         self._commit(version, "build", batch_id)
         return self.star()
 
-    def merge(self, new_raw: DataFrame) -> S.Star:
+    def merge(self, new_raw: DataFrame, batch_id: str | None = None) -> S.Star:
         """Merge a later raw batch; the result equals a full build over both.
 
         Copies are numbered across both batches, dimension survivors are chosen
-        over both, and re-sent rows count as further copies.
+        over both, and re-sent rows count as further copies. A batch is known by
+        its ``batch_id``, or by its content if it has none.
         """
-        batch_id = batch_fingerprint(new_raw)
+        batch_id = batch_id or batch_fingerprint(new_raw)
         if self.applied(batch_id):
             return self.star()
         version = self._require()

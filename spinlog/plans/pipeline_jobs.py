@@ -61,7 +61,7 @@ def merge_new_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from ``listens``, merge ``new_listens`` into it (a second
     run of the same batch changes nothing) and return the merged fact."""
     store = ListenStore(spark, stable_job_dir(spark, "merge_new_listens", data_dir))
-    store.rebuild(raw_listens(spark, data_dir))
+    store.rebuild(raw_listens(spark, data_dir), later=new_raw_listens(spark, data_dir))
     store.merge(new_raw_listens(spark, data_dir))
     return store.merge(new_raw_listens(spark, data_dir)).fact
 

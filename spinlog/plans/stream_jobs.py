@@ -14,16 +14,28 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlog.plans.inputs import table_path
+from spinlog.plans.inputs import raw_listens, table_path
+from spinlog.plans.live_star import start_into_star
+from spinlog.plans.merge import ListenStore
+from spinlog.plans.star_sql import with_star
 from spinlog.session import job_dir, use_utc
 from spinlog.streaming import jobs as J
 from spinlog.streaming import windows as W
+from spinlog.streaming.alerts import read_alerts, start_alerts
+from spinlog.streaming.monitor import StreamMonitor
 from spinlog.streaming.parse import filter_valid, parse_listens
 from spinlog.streaming.topic import TopicReplay, file_topic_stream, read_messages
 
 REPLAY_SLICES = 4
 
 
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole export as a stream. A file source takes a folder or a pattern, and
+    the export may be a single file, so its path is written as a pattern."""
+    path = table_path(data_dir, "listen_messages")
+    return file_topic_stream(spark, f"{path[:-1]}[{path[-1]}]")
+
+
 def _replay_runs(spark: SparkSession, data_dir: str, work: str, run) -> DataFrame:
     """Deliver the export span by span, running ``run(stream)`` after each."""
     messages = read_messages(spark, table_path(data_dir, "listen_messages"))
@@ -109,6 +121,44 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.read_quarantine(spark, out)
 
 
+def stream_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from ``listens``, bring the topic's listens into it and
+    return the fact table of both."""
+    use_utc(spark)
+    work = job_dir(spark, "stream_into_star")
+    store = ListenStore(spark, os.path.join(work, "star"))
+    store.rebuild(raw_listens(spark, data_dir))
+    start_into_star(_topic(spark, data_dir), store, os.path.join(work, "_checkpoint")).awaitTermination()
+    return store.star().fact
+
+
+def run_stream_monitor(spark: SparkSession, data_dir: str, continuous: bool = False) -> DataFrame:
+    """Keep the dashboard's nine tables from the topic and return their sizes.
+    With ``continuous`` the job runs until its streams are stopped."""
+    use_utc(spark)
+    monitor = StreamMonitor(spark, job_dir(spark, "run_stream_monitor"))
+    topic = _topic(spark, data_dir)
+    if continuous:
+        for query in monitor.start(topic):
+            query.awaitTermination()
+    else:
+        monitor.catch_up(topic)
+        monitor.close()
+    return monitor.total_rows()
+
+
+def stream_activity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute windows in which a song or the whole traffic was listened to
+    far more than usual."""
+    use_utc(spark)
+    work = job_dir(spark, "stream_activity_alerts")
+    songs, traffic = J.song_counts_job(os.path.join(work, "songs")), J.traffic_job(os.path.join(work, "traffic"))
+    for job in (songs, traffic):
+        job.run(_topic(spark, data_dir))
+    start_alerts(spark, songs.stream_table, traffic.stream_table, work).awaitTermination()
+    return read_alerts(spark, work)
+
+
 def stream_parse_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message parsed into the six listen fields (batch read)."""
     use_utc(spark)
@@ -171,3 +221,9 @@ STREAM_QUARANTINE_SQL = _PARSED_CTE + "SELECT kafka_partition, msg_offset, value
 STREAM_INVALID_EVENTS_SQL = (
     _PARSED_CTE + "SELECT reason, CAST(count(*) AS BIGINT) AS invalid_events FROM reasons WHERE reason IS NOT NULL GROUP BY reason"
 )
+
+_LIVE_AND_HISTORY = """(
+  SELECT * FROM listens UNION ALL BY NAME
+  SELECT timezone('UTC', listened_at) AS listened_at, user_name, artist_name, release_name, recording_msid, track_name FROM (""" + STREAM_CLEAN_LISTENS_SQL + """)
+) live_and_history"""
+STREAM_INTO_STAR_SQL = with_star("SELECT * FROM fact_listening_events", source=_LIVE_AND_HISTORY)

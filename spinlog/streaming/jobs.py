@@ -19,6 +19,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from spinlog.streaming import sinks
 from spinlog.streaming import windows as W
@@ -78,17 +79,20 @@ class WindowedJob:
     def _rank(self, counts: DataFrame) -> DataFrame:
         return W.rank_within_windows(counts, "total_listens", self.rank_keys, self.n)
 
+    def start(self, timed: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Start the metric over a stream of valid, timed listens."""
+        counts = self.metric(timed)
+        if not self.rank_keys:
+            return sinks.append_to_table(counts, self.stream_table, self.checkpoint, available_now)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            sinks.write_batch(self._rank(batch), self.stream_table, batch_id)
+
+        return sinks.for_each_batch(counts, handle, self.checkpoint, available_now=available_now)
+
     def run(self, messages: DataFrame) -> None:
         """Process every message that has arrived, then stop."""
-        counts = self.metric(timed_listens(parse_listens(messages)))
-        if self.rank_keys:
-            def handle(batch: DataFrame, batch_id: int) -> None:
-                sinks.write_batch(self._rank(batch), self.stream_table, batch_id)
-
-            q = sinks.for_each_batch(counts, handle, self.checkpoint)
-        else:
-            q = sinks.append_to_table(counts, self.stream_table, self.checkpoint)
-        q.awaitTermination()
+        self.start(timed_listens(parse_listens(messages))).awaitTermination()
 
     def _stream_rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         if self.rank_keys:
@@ -96,16 +100,18 @@ class WindowedJob:
         return sinks.read_or_empty(spark, self.stream_table, schema)
 
     def close(self, all_messages: DataFrame, schema: T.StructType) -> None:
-        """Append the windows still open when the topic ended.
+        """Append the windows still open when the topic ended."""
+        self.close_windows(timed_listens(parse_listens(all_messages)), schema)
+
+    def close_windows(self, timed: DataFrame, schema: T.StructType) -> None:
+        """Append the windows of all ``timed`` listens that are still open.
 
         A window still open ends after every emitted window, so only listens
         from one window length before the last emitted end are aggregated.
         """
-        spark = all_messages.sparkSession
-        emitted_rows = self._stream_rows(spark, schema)
+        emitted_rows = self._stream_rows(timed.sparkSession, schema)
         emitted = emitted_rows.select("window_start").distinct()
         last_end = emitted_rows.agg(F.max("window_end").alias("e")).first().e
-        timed = timed_listens(parse_listens(all_messages))
         if last_end is not None:
             timed = timed.filter(F.col("listened_at") >= F.lit(last_end) - F.expr(f"INTERVAL {self.window_size}"))
         full = self.metric(timed, delay=None)
@@ -124,23 +130,23 @@ INVALID_TOTALS_SCHEMA = T.StructType(
 )
 
 
-def run_invalid_totals(messages: DataFrame, out: str) -> None:
-    """Running totals of unusable messages by reason, kept across restarts.
+def start_invalid_totals(unusable: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
+    """Running totals of unusable messages by ``reason``, kept across restarts.
 
     A complete-mode aggregation over at most seven reasons; each batch
     replaces the totals table with the new totals.
     """
-    totals = (
-        classify_messages(messages)
-        .filter(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("invalid_events"))
-    )
+    totals = unusable.groupBy("reason").agg(F.count(F.lit(1)).alias("invalid_events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out, "totals"))
 
-    sinks.for_each_batch(totals, handle, os.path.join(out, "_checkpoint"), output_mode="complete").awaitTermination()
+    return sinks.for_each_batch(totals, handle, os.path.join(out, "_checkpoint"), output_mode="complete", available_now=available_now)
+
+
+def run_invalid_totals(messages: DataFrame, out: str) -> None:
+    """Total the unusable messages that have arrived, then stop."""
+    start_invalid_totals(classify_messages(messages).filter(F.col("reason").isNotNull()), out).awaitTermination()
 
 
 def read_invalid_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -224,6 +230,10 @@ def events_per_minute_job(out: str) -> WindowedJob:
     return WindowedJob(lambda t, delay=W.WATERMARK_DELAY: W.event_counts(t, "1 minute", delay=delay), out, window_size="1 minute")
 
 
+def traffic_job(out: str) -> WindowedJob:
+    return WindowedJob(lambda t, delay=W.WATERMARK_DELAY: W.event_counts(t, "5 minutes", delay=delay, name="total_listens"), out)
+
+
 def hourly_listens_job(out: str) -> WindowedJob:
     return WindowedJob(
         lambda t, delay=W.WATERMARK_DELAY: W.event_counts(t, "1 hour", delay=delay, name="total_listens"),

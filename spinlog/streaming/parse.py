@@ -53,21 +53,23 @@ def parse_listens(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
 
     Each body is parsed once with a declared schema.  Text times are parsed
     as ISO 8601 instants, JSON numbers as epoch seconds, and a missing field,
-    JSON null or a number outside the years 1 to 9999 gives NULL.  ``parse_error`` is true for an empty or
-    non-object body (all fields NULL) and for a text time that does not parse.
+    JSON null or a number outside the years 1 to 9999 gives NULL.  ``parse_error``
+    is true for an empty or non-object body (all fields NULL) and for a text time
+    that does not parse or lies outside these years.
     ``keep_raw`` also keeps the body as ``value`` and a ``malformed`` flag for
     bodies that are not JSON objects.
     """
     value = F.col("value").cast("string")
     # Read as the only element of an array, a body can't be followed by anything.
-    bodies = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
+    bodies = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     parsed = messages.select("kafka_partition", "msg_offset", value.alias("value"), bodies.alias("_all"))
     parsed = parsed.withColumn("_b", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
     malformed = F.col("_b").isNull()
     at = F.col("_b.listened_at")
     at_type = F.expr("schema_of_variant(_b.listened_at)")
     at_text = F.expr("try_variant_get(_b.listened_at, '$', 'string')")
-    text_time = F.when(at_text.rlike(ISO_INSTANT_PATTERN), F.expr("try_cast(try_variant_get(_b.listened_at, '$', 'string') AS TIMESTAMP)"))
+    instant = F.when(at_text.rlike(ISO_INSTANT_PATTERN), F.expr("try_cast(try_variant_get(_b.listened_at, '$', 'string') AS TIMESTAMP)"))
+    text_time = F.when(F.unix_seconds(instant).between(*EPOCH_SECONDS), instant)
     seconds = F.expr("try_variant_get(_b.listened_at, '$', 'decimal(38,6)')")
     in_calendar = F.when(seconds.between(*EPOCH_SECONDS), seconds)
     number_time = F.timestamp_micros(F.round(in_calendar.cast("decimal(18,6)") * F.lit(1_000_000)).cast("long"))
