@@ -211,7 +211,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 10
         by_tail[p.tail].append(tuple(p))
     plan = spark.sparkContext.broadcast(dict(by_tail))
 
-    tail_ranks = ranks.where(F.col("length") < capacity).select("task", F.col("length").alias("tail"), F.col("before").alias("tail_before"))
-    full_ranks = ranks.where(F.col("length") == capacity).select("task", F.col("before").alias("full_before"))
-    placed = encoded.join(full_ranks, "task", "left").join(tail_ranks, ["task", "tail"], "left")
+    # One row a task, with at most ``capacity`` entries, so the ids move once.
+    by_task = ranks.groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("before")).hint("shuffle_hash")
+    columns = [name for name, _ in _ENCODED if name != "task"]
+    placed = encoded.join(by_task, "task").select(*columns, F.try_element_at("before", "tail").alias("tail_before"), F.try_element_at("before", F.lit(capacity)).alias("full_before"))
     return placed.mapInArrow(_place(plan, capacity, windows), PIECE_SCHEMA)
