@@ -105,15 +105,24 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def span_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False, step: int = _STEP) -> np.ndarray:
-    """A 64-bit hash of each byte span, equal for equal bytes wherever they
+class SpanHasher:
+    """A 64-bit hash of byte spans of ``texts``, equal for equal bytes wherever they
     lie. ``fold_case`` makes A-Z equal to a-z. Another odd ``step`` gives another
     hash."""
-    size = 1 << max(SLICE_BYTES.bit_length(), int(len(texts.data)).bit_length())
-    sums = np.zeros(len(texts.data) + 1, np.uint64)
-    np.cumsum(_byte_codes(fold_case)[texts.data] * _powers(step, size)[: len(texts.data)], out=sums[1:])
-    back = _powers(pow(step, -1, 1 << 64), size)[starts] if len(starts) else np.zeros(0, np.uint64)
-    return mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
+
+    def __init__(self, texts: Texts, fold_case: bool = False, step: int = _STEP) -> None:
+        size = 1 << max(SLICE_BYTES.bit_length(), int(len(texts.data)).bit_length())
+        self.sums = np.zeros(len(texts.data) + 1, np.uint64)
+        np.cumsum(_byte_codes(fold_case)[texts.data] * _powers(step, size)[: len(texts.data)], out=self.sums[1:])
+        self.back = _powers(pow(step, -1, 1 << 64), size)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False, step: int = _STEP) -> np.ndarray:
+    """The hashes of one set of spans."""
+    return SpanHasher(texts, fold_case, step)(starts, ends) if len(starts) else np.zeros(0, np.uint64)
 
 
 def list_column(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:

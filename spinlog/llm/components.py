@@ -36,6 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = hung.union(least.select("u", "m")).distinct().checkpoint()
 
 
+def members(pairs: DataFrame) -> DataFrame:
+    """The distinct ``id`` of both sides of pairs (``a``, ``b``)."""
+    return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+
+
 def linked_groups(listed: DataFrame, confirm: Callable[[DataFrame], DataFrame], fits: Callable[[Column, Column], Column]) -> DataFrame:
     """Groups items that ``confirm`` links, without comparing all pairs.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.llm.columns import Texts, list_column, mix, span_hashes, split_words, text_slices
-from spinlog.llm.components import linked_groups
+from spinlog.llm.components import linked_groups, members
 from spinlog.session import job_dir
 
 SHINGLE = 5
@@ -21,6 +21,9 @@ SKETCH = 64
 #: Sets of up to so many shingles are kept whole beside their sketch.
 WHOLE = 256
 _BUCKETS = 1 << 18
+#: 64-bit words that hold, for each bit, whether an odd number of a set's hashes
+#: fall on it.
+PARITY_WORDS = 4
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -41,9 +44,17 @@ def shingle_sets(texts: Texts, shingle: int = SHINGLE) -> list[np.ndarray]:
     return [np.unique(joined[a:b]) for a, b in zip(bounds[:-1], ends, strict=True)]
 
 
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """The parity words of each set, one after another."""
+    bits = PARITY_WORDS * 64
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    odd = np.bincount(owner * bits + (np.concatenate(sets) & bits - 1), minlength=len(sets) * bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """Set size, two fingerprints of the whole set, and its smallest hashes: all
-    of a small set, else the sketch."""
+    """Set size, two fingerprints and the parities of the whole set, and its
+    smallest hashes: all of a small set, else the sketch."""
     for batch in batches:
         for texts in text_slices(batch.column(1)):
             sets = shingle_sets(texts, shingle)
@@ -51,8 +62,8 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
             prints = np.array(prints, np.uint64).view(np.int64)
             kept = [s if len(s) <= WHOLE else s[:SKETCH] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(texts.first_row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[: len(sets)]), pa.array(prints[len(sets) :]), list_column(np.concatenate(kept), np.array([len(s) for s in kept]), pa.int64())],
-                names=["id", "n", "f1", "f2", "found"],
+                [batch.column(0).slice(texts.first_row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[: len(sets)]), pa.array(prints[len(sets) :]), list_column(_parities(sets), np.full(len(sets), PARITY_WORDS), pa.int64()), list_column(np.concatenate(kept), np.array([len(s) for s in kept]), pa.int64())],
+                names=["id", "n", "f1", "f2", "odd", "found"],
             )
 
 
@@ -104,7 +115,7 @@ def _probes(frequency: object, share: float, percent: int):
                 rests += [np.full(len(sketched), n), n - np.flatnonzero(alone)]
                 rows += [row] * (len(out[-1]) + len(sketched))
             rows = pa.array(rows, pa.int64())
-            size = pa.StructArray.from_arrays([batch.column("n").take(rows), pa.array(np.concatenate(rests))], names=["n", "rest"])
+            size = pa.StructArray.from_arrays([batch.column("n").take(rows), pa.array(np.concatenate(rests)), batch.column("odd").take(rows)], names=["n", "rest", "odd"])
             yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), size, pa.array(np.concatenate(out))], names=["id", "n", "value"])
 
     return probes
@@ -114,6 +125,15 @@ def _common(a: str, b: str) -> Column:
     return F.size(F.array_intersect(a, b))
 
 
+def _may_overlap(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets found by one value can be linked, by firm bounds: what they
+    have in common at most, and in how many values they differ at least. Each bit
+    in which their parities differ takes a value that only one of them has."""
+    apart = sum(F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(PARITY_WORDS))
+    both = a["n"] + b["n"]
+    return ((100 + percent) * F.least(a["rest"], b["rest"]) >= percent * both) & ((100 + percent) * apart <= (100 - percent) * both)
+
+
 class _Linker:
     """Confirms candidate pairs on full sets. Large sets are compared by their
     sketches first."""
@@ -130,7 +150,8 @@ class _Linker:
         return 100 * common >= self.percent * (a + b - common)
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        both = self._with(pairs, self.sketches, "sketch")
+        pairs = pairs.checkpoint()
+        both = self._with(pairs, self.sketches.join(members(pairs), "id", "left_semi"), "sketch")
         a, b = F.col("sketch_a"), F.col("sketch_b")
         whole = (a["n"] <= WHOLE) & (b["n"] <= WHOLE)
         linked = self._overlap(F.size(F.array_intersect(a["found"], b["found"])), a["n"], b["n"])
@@ -139,8 +160,7 @@ class _Linker:
         close = F.size(F.array_intersect(F.array_intersect(union, first), second)) >= self.share * F.size(union)
         likely = both.where(F.when(whole, linked).otherwise(close)).select("a", "b", whole.alias("whole")).checkpoint()
         large = likely.where("NOT whole").select("a", "b")
-        wanted = large.select(F.col("a").alias("id")).union(large.select("b")).distinct()
-        sets = self.documents.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(self.sets, "id long, shingles array<long>")
+        sets = self.documents.join(members(large), "id", "left_semi").select("id", "text").mapInArrow(self.sets, "id long, shingles array<long>")
         full = self._with(large, sets, "shingles").where(self._overlap(_common("shingles_a", "shingles_b"), F.size("shingles_a"), F.size("shingles_b")))
         return likely.where("whole").select("a", "b").union(full.select("a", "b")).checkpoint()
 
@@ -161,7 +181,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     spark = documents.sparkSession
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     path = os.path.join(job_dir(spark, "near-duplicates"), "sketches")
-    texts.mapInArrow(partial(_sketches, shingle=shingle), "id long, n long, f1 long, f2 long, found array<long>").write.parquet(path)
+    texts.mapInArrow(partial(_sketches, shingle=shingle), "id long, n long, f1 long, f2 long, odd array<long>, found array<long>").write.parquet(path)
     sketches = spark.read.parquet(path)
 
     same = ["n", "f1", "f2"]
@@ -173,9 +193,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, doc_id: str = "doc_
     for r in distinct.select(F.explode("found").alias("v")).groupBy(F.col("v").bitwiseAND(_BUCKETS - 1).alias("bucket")).count().toLocalIterator():
         counts[r.bucket] = r["count"]
     linker = _Linker(texts, distinct, percent, shingle)
-    probes = distinct.select("id", "n", "found").mapInArrow(_probes(spark.sparkContext.broadcast(counts), linker.share, percent), "id long, n struct<n: long, rest: long>, value long")
-    may_overlap = lambda a, b: (100 + percent) * F.least(a["rest"], b["rest"]) >= percent * (a["n"] + b["n"])
-    groups = linked_groups(probes, linker.links, may_overlap)
+    probes = distinct.select("id", "n", "odd", "found").mapInArrow(_probes(spark.sparkContext.broadcast(counts), linker.share, percent), "id long, n struct<n: long, rest: long, odd: array<long>>, value long")
+    groups = linked_groups(probes, linker.links, partial(_may_overlap, percent=percent))
     found = copies.join(groups.select(F.col("id").alias("first"), "component"), "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))
     out = sketches.select("id", F.col("n").alias("n_shingles")).join(found.distinct(), "id", "left")
     component = F.coalesce("component_id", "id")
