@@ -41,32 +41,36 @@ def members(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
 
-def linked_groups(listed: DataFrame, confirm: Callable[[DataFrame], DataFrame], fits: Callable[[Column, Column], Column]) -> DataFrame:
+def linked_groups(listed: DataFrame, confirm: Callable[[DataFrame], DataFrame], fits: Callable[[Column, Column], Column], measures: DataFrame | None = None) -> DataFrame:
     """Groups items that ``confirm`` links, without comparing all pairs.
 
     ``listed`` holds a row for each ``value`` that an item can be found by, with
     the item's ``id`` and size ``n``; items that may be linked share a value.
     ``confirm`` takes pairs (``a``, ``b``) and returns those that are linked;
     ``fits`` tells from the ``n`` of two rows whether a link is possible at all. It
-    must hold in at least one list of every linked pair.
+    must hold in at least one list of every linked pair. If an item's ``n`` is the
+    same in all lists, it may come from ``measures`` (``id``, ``n``) instead.
 
     Each item is first compared with the one it shares most values with among the
     smallest ids of its lists. This joins a large group of copies in a step that
     grows with their number, not its square. In every list, the items outside its
-    largest group are then compared with the items of other groups. So each pair
-    is compared or already in one group. Returns (``id``, ``component``) for items
-    with a link."""
+    largest group are then compared with the items of other groups. So each pair is
+    compared or already in one group. Returns (``id``, ``component``) for items with
+    a link."""
     lists = listed.groupBy("value").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("value", "leader")
     shared_dir(listed.sparkSession)
     listed = listed.join(lists, "value").checkpoint()
+
     partners = listed.where("id <> leader").groupBy("id", "leader").count().groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
     links = confirm(partners.select(F.col("id").alias("a"), "b"))
     groups = connected_components(links)
 
-    grouped = listed.select("value", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = listed.drop("leader").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     by_group = grouped.groupBy("value", "component").count()
     largest = by_group.groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     inside = grouped.join(largest.select("value", "largest"), "value")
+    if measures is not None:
+        inside = inside.join(measures, "id").checkpoint()
     outside = inside.where("component <> largest").select("value", F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
     apart = (F.col("ca") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("id")))
     pairs = outside.join(inside, "value").where(apart & fits(F.col("na"), F.col("n"))).select("a", F.col("id").alias("b")).distinct()

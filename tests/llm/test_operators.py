@@ -10,11 +10,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spinlog.llm import decontamination, html_text, line_dedup, near_duplicates, packing, quality_rules, quality_votes, secrets, token_counts, toxicity
+from spinlog.llm.columns import text_slices
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 GAP = re.compile("[\x20\x09-\x0d]+")
@@ -146,6 +149,52 @@ def test_long_lines_with_changed_words_and_edits_in_any_script_go(spark):
     assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "own", 2: "mine", 3: texts[3]}
 
 
+def test_lines_with_other_numbers_are_other_lines(spark):
+    texts = [f"{prose(63, 9)} on day {day}" for day in (1, 2, 12)]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts))
+
+
+def test_shared_keys_equal_comparing_all_lines(spark, monkeypatch):
+    """Lines over several chunks and buckets, with a value that many of them have."""
+    monkeypatch.setattr(line_dedup, "CHUNK_KEYS", 50)
+    lines = [f"{prose(70 + i % 5, 3)} {prose(70, 5)} {prose(80 + i, 3)}" for i in range(60)] + [prose(200 + i % 3, 60) for i in range(5)]
+    batches = [pa.record_batch({"id": [i], "line_text": [line]}) for i, line in enumerate(lines)]
+    packed = pa.Table.from_batches(line_dedup._packed_keys(2, 3)(iter(batches)))
+    found = set()
+    for bucket in range(3):
+        rows = line_dedup._shared_keys(packed.filter(pa.compute.equal(packed.column("bucket"), bucket)))
+        found |= set(zip(*rows.to_pydict().values(), strict=True))
+    owners = {}
+    for batch in batches:
+        for texts in text_slices(batch.column(1)):
+            for key in line_dedup.line_keys(texts, 2)[0].tolist():
+                owners.setdefault(key, set()).add(batch.column(0)[0].as_py())
+    assert found == {(key, i) for key, ids in owners.items() if len(ids) > 1 for i in ids} and len(found) > 60
+
+
+def test_measures_never_rule_out_the_same_line(spark):
+    r = random.Random(8)
+    base = [prose(i, n) for i, n in enumerate([8, 12, 40, 90, 350])]
+    pairs = [(b, edited(b, r.sample(range(b.count(" ")), k % (b.count(" ") // 10 + 2)))) for b in base for k in range(12)]
+    pairs += [(b, b[:i] + r.choice(["", "x", "漢y"]) + b[i + r.randrange(2) :]) for b in base[:2] for i in range(3, 40, 5)]
+    batch = pa.record_batch({"id": list(range(2 * len(pairs))), "line_text": [t for pair in pairs for t in pair]})
+    measures = [n for rows in line_dedup._measures(iter([batch])) for n in rows.column("n").to_pylist()]
+    kind = "struct<many: boolean, size: long, odd: array<long>>"
+    rows = spark.createDataFrame([(*measures[2 * i : 2 * i + 2], *pair) for i, pair in enumerate(pairs)], f"a {kind}, b {kind}, ta string, tb string")
+    same = [(line_dedup.same_line(x.ta, x.tb), x.fits) for x in rows.select("ta", "tb", line_dedup._fits(rows.a, rows.b, 2).alias("fits")).collect()]
+    assert all(fits for linked, fits in same if linked) and 20 < sum(linked for linked, _ in same) < len(same)
+
+
+def test_number_hashes_tell_numbers_apart():
+    lines = ["a 12 b 3", "c12d3", "a 1 b 23", "a 3 b 12", "123", "none", "12", "3", "x 12, 3"]
+    texts = next(text_slices(pa.array(lines)))
+    hashes = line_dedup.number_hashes(texts).tolist()
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines):
+            assert (hashes[i] == hashes[j]) == (re.findall("[0-9]+", a) == re.findall("[0-9]+", b))
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
