@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import html
+import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spinlog.session import job_dir
+
 _MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|[!?][^>]*>)""", re.DOTALL)
 _RAW = {t: re.compile(rf"</{t}\s*>", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "noscript", "template", "iframe")}
 _ATTRIBUTE = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -25,36 +29,61 @@ _ENDS_SAME = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr"
 _SCOPES = frozenset("article aside body div footer form header li main nav ol section table td th ul".split())
 
 #: Elements and names of classes, ids and roles that never hold main text.
-_NEVER = frozenset("nav footer aside form button select head menu dialog svg canvas object audio video".split()) | frozenset(_RAW)
-_NEVER_NAMED = re.compile(r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)(?:$|[\s_-])")
+_NEVER = frozenset("nav footer aside button select head menu dialog svg canvas object audio video".split()) | frozenset(_RAW)
+_NEVER_NAMED = re.compile(r"(?i)(?:^|[\s_-])(?:breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter|notice|related|replies|respond|skip|sponsor\w*|subscribe|complementary|contentinfo)(?:$|[\s_-])")
+#: Those that don't hold it either, unless most of the page lies inside: then they are
+#: named for what the page has besides its text, or are a form around everything.
+_RARELY_NAMED = re.compile(r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|masthead|modal|popup|promo|search|share|sharing|sidebar|social|toolbar|widget)(?:$|[\s_-])")
 _MAIN = frozenset(("article", "main"))
 _CONTAINERS = frozenset(("div", "section", "ul", "ol", "table", "article", "main"))
+#: How far an element is from main text.
+_TEXT, _RARE, _OTHER = range(3)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element: its place in the page's source, its children (texts as
-    written, and elements), whether its name or attributes mark it as something
-    other than main text, and whether it holds an article or main element."""
+    """An element: its opening tag and children (texts as written, and elements),
+    and what its name and attributes say about it. ``letters`` counts its text but
+    for parts that never are main text. ``skipped`` elements are left out, and
+    ``has_main`` tells whether an article or main element lies inside otherwise."""
 
     tag: str
-    start: int = 0
-    end: int = 0
-    marked: bool = False
+    opening: str = ""
+    parent: Element | None = None
+    kind: int = _TEXT
+    letters: int = 0
+    skipped: bool = False
     has_main: bool = False
+    digest: int = 0
     children: list[str | Element] = field(default_factory=list)
 
 
-def parse(source: str) -> Element:
-    """A page's element tree. Unclosed elements end where their parent ends or
-    where HTML ends them implicitly; stray end tags are skipped."""
-    root = Element("html", 0, len(source))
-    stack, at = [root], 0
-
-    def close(depth: int, end: int) -> None:
-        for e in stack[depth:]:
-            e.end = end
-        del stack[depth:]
+def _kind(tag: str, names: str, in_main: bool) -> int:
+    if tag in _NEVER or (tag == "header" and not in_main) or (names and tag not in _MAIN and _NEVER_NAMED.search(names)):
+        return _OTHER
+    if tag == "form" or (names and tag not in _MAIN and _RARELY_NAMED.search(names)):
+        return _RARE
+    return _TEXT
+
+
+def parse(source: str) -> list[Element]:
+    """A page's elements in the order they open, the root first. Unclosed elements
+    end where their parent ends or where HTML ends them implicitly; stray end tags
+    are skipped. Takes time in proportion to the source, however broken it is."""
+    root = Element("html")
+    elements, stack, at = [root], [root], 0
+    # Where in the stack elements of each name are, and those that others can't cross.
+    places: defaultdict[str, list[int]] = defaultdict(lambda: [0])
+    blocks, scopes = [0], [0]
+
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            tag = stack.pop().tag
+            places[tag].pop()
+            if tag not in _INLINE:
+                blocks.pop()
+            if tag in _SCOPES:
+                scopes.pop()
 
     while at < len(source):
         m = _MARKUP.search(source, at)
@@ -67,115 +96,148 @@ def parse(source: str) -> Element:
         if not tag or tag in ("html", "body"):
             continue
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth and not (tag in _INLINE and any(e.tag not in _INLINE for e in stack[depth:])):
-                close(depth, at)
+            depth = places[tag][-1]
+            if depth and (tag not in _INLINE or depth > blocks[-1]):
+                close(depth)
             continue
         ends = ("p",) if tag in _ENDS_P else _ENDS_SAME.get(tag, ())
-        for i in range(len(stack) - 1, 0, -1) if ends else ():
-            if stack[i].tag in ends:
-                close(i, m.start())
-                break
-            if stack[i].tag in _SCOPES:
-                break
+        depth = max((places[t][-1] for t in ends), default=0)
+        if depth and depth >= scopes[-1]:
+            close(depth)
         names = " ".join(a.strip("\"'") for a in _ATTRIBUTE.findall(m[3])) if m[3] else ""
-        element = Element(tag, m.start(), at, tag in _NEVER or bool(names and tag not in _MAIN and _NEVER_NAMED.search(names)))
+        in_main = any(places[t][-1] for t in _MAIN)
+        element = Element(tag, m[0], stack[-1], _kind(tag, names, in_main))
         stack[-1].children.append(element)
+        elements.append(element)
         if tag in _RAW:
             end = _RAW[tag].search(source, at)
-            at = element.end = end.end() if end else len(source)
+            at = end.end() if end else len(source)
         elif tag not in _VOID and not m[3].endswith("/"):
+            for kept in (places[tag], *([blocks] if tag not in _INLINE else ()), *([scopes] if tag in _SCOPES else ())):
+                kept.append(len(stack))
             stack.append(element)
-            if tag in _MAIN:
-                for e in stack:
-                    e.has_main = True
-    close(1, len(source))
-    return root
+    return elements
 
 
-def _may_be_template(e: Element, inside: bool) -> bool:
-    """Blocks that can belong to a site's template: none that holds the main
-    element, and no running text inside it."""
-    return not e.has_main and e.tag not in _INLINE and (not inside or e.marked or e.tag in _CONTAINERS)
+def _judge(elements: list[Element]) -> None:
+    """Decides which elements are left out, and hashes all subtrees."""
+    root = elements[0]
+    for e in reversed(elements):
+        texts = [" ".join(c.split()) if isinstance(c, str) else c.digest.to_bytes(8, "little", signed=True).hex() for c in e.children]
+        e.digest = int.from_bytes(hashlib.blake2b("\0".join([e.opening, *texts]).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+        e.letters += sum(len(t) for t, c in zip(texts, e.children, strict=True) if isinstance(c, str))
+        if e.parent and e.kind != _OTHER:
+            e.parent.letters += e.letters
+    for e in elements:
+        e.skipped = e.kind == _OTHER or (e.kind == _RARE and 2 * e.letters <= root.letters)
+    _find_main(elements)
 
 
-def _digest(e: Element, source: str) -> int:
-    """Hash of an element's whole subtree as written."""
-    return int.from_bytes(hashlib.blake2b(source[e.start : e.end].strip().encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+def _find_main(elements: list[Element]) -> None:
+    for e in reversed(elements):
+        if e.parent and not e.skipped and (e.has_main or e.tag in _MAIN):
+            e.parent.has_main = True
 
 
-def subtree_digests(source: str) -> list[int]:
-    """Digests of the page's subtrees that may be part of a site's template."""
-    root = parse(source)
-    out, todo = set(), [(c, False) for c in root.children]
-    while todo:
-        e, inside = todo.pop()
-        if isinstance(e, str):
-            continue
-        if _may_be_template(e, inside):
-            out.add(_digest(e, source))
-        if not inside or e.tag in _CONTAINERS:
-            todo += [(c, inside or e.tag in _MAIN) for c in e.children]
-    return sorted(out)
-
-
-def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
-    """Text blocks of the page in order, one a line, without template subtrees
-    and without elements marked as something else. Where the page has an article
-    or main element, only text inside it counts.
-
-    Comments and teasers can be articles too, so a marked element is left out
-    with the articles it holds. Only if no text is left otherwise is it the
-    page's wrapper, such as a form around everything, and opened."""
-    root, opened = parse(source), 0
-    while True:
-        text, closed = _text_within(root, source, template, opened)
-        if text or not closed:
-            return text
-        opened += 1
-
-
-def _text_within(root: Element, source: str, template: frozenset[int], opened: int) -> tuple[str, bool]:
-    """The text found through up to ``opened`` marked elements, one in another,
-    and whether more of them hold an article or main element."""
-    closed, blocks = False, [[]]
-    todo: list[tuple[str | Element, bool, int] | None] = [(root, not root.has_main, opened)]
+@dataclass(slots=True)
+class PageText:
+    """A page's blocks of text, and the subtrees that may belong to its site's
+    template: the hash of each, its first block and the one after its last."""
+
+    blocks: list[str] = field(default_factory=list)
+    subtrees: list[int] = field(default_factory=list)
+    first: list[int] = field(default_factory=list)
+    last: list[int] = field(default_factory=list)
+
+
+def page_text(source: str) -> PageText:
+    """Text blocks of the page in order, without elements that are something else.
+    Where the page has an article or main element, only text inside it counts.
+
+    If nothing is left, the longest article is the page's text, whatever the
+    elements around it are called."""
+    elements = parse(source)
+    _judge(elements)
+    found = _blocks(elements[0])
+    if not found.blocks:
+        longest = max((e for e in elements if e.tag in _MAIN), key=lambda e: e.letters, default=None)
+        if longest:
+            while longest:
+                longest.skipped, longest = False, longest.parent
+            _find_main(elements)
+            found = _blocks(elements[0])
+    return found
+
+
+def _blocks(root: Element) -> PageText:
+    out, parts = PageText(), []
+
+    def end_block() -> None:
+        block = " ".join("".join(parts).split())
+        parts.clear()
+        if block:
+            out.blocks.append(block)
+
+    # Numbers in the list say which subtree ends there; -1 is one that isn't noted.
+    todo: list[tuple[str | Element | int, bool]] = [(root, not root.has_main)]
     while todo:
-        item = todo.pop()
-        if item is None:
-            blocks.append([])
-            continue
-        node, inside, left = item
+        node, inside = todo.pop()
         if isinstance(node, str):
             if inside:
-                blocks[-1].append(html.unescape(node))
-            continue
-        if node.tag == "br":
-            blocks[-1].append(" ")
-        if node.marked:
-            closed |= node.has_main and not left
-            if not (node.has_main and left):
-                continue
-            left -= 1
-        if not (inside or node.has_main or node.tag in _MAIN):
-            continue
-        if template and _may_be_template(node, inside and root.has_main) and _digest(node, source) in template:
-            continue
-        if node.tag not in _INLINE:
-            blocks.append([])
-            todo.append(None)
-        inside = inside or node.tag in _MAIN
-        todo += [(c, inside, left) for c in reversed(node.children)]
-    lines = (" ".join("".join(b).split()) for b in blocks)
-    return "\n".join(line for line in lines if line), closed
+                parts.append(html.unescape(node))
+        elif isinstance(node, int):
+            end_block()
+            if node >= 0:
+                out.last[node] = len(out.blocks)
+        elif node.skipped:
+            if node.tag not in _INLINE and node.tag not in _RAW:
+                end_block()
+        elif inside or node.has_main or node.tag in _MAIN:
+            if node.tag == "br":
+                parts.append(" ")
+            if node.tag not in _INLINE:
+                end_block()
+                # Neither what holds the main element nor running text inside it is a template.
+                noted = node is not root and not node.has_main and node.tag not in _MAIN and (not root.has_main or node.tag in _CONTAINERS)
+                todo.append((len(out.subtrees) if noted else -1, False))
+                if noted:
+                    out.subtrees.append(node.digest)
+                    out.first.append(len(out.blocks))
+                    out.last.append(len(out.blocks))
+            inside = inside or node.tag in _MAIN
+            todo += [(c, inside) for c in reversed(node.children)]
+    end_block()
+    return out
+
+
+def without_template(page: PageText, template: frozenset[int] = frozenset()) -> str:
+    """The page's blocks, one a line, but for those in subtrees of the template."""
+    cut: set[int] = set()
+    end = 0
+    for subtree, first, last in zip(page.subtrees, page.first, page.last, strict=True):
+        # Subtrees come in the order they open, so what lies in one cut already is passed over.
+        if subtree in template and last > end:
+            cut.update(range(max(first, end), last))
+            end = last
+    return "\n".join(b for i, b in enumerate(page.blocks) if i not in cut)
+
+
+def main_text(source: str) -> str:
+    """The main text of a single page, whose site is not known."""
+    return without_template(page_text(source))
 
 
 def _host(url: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
+_PARSED = T.StructType([T.StructField("__blocks", T.ArrayType(T.StringType())), T.StructField("__subtrees", T.ArrayType(T.LongType())), *(T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("__first", "__last"))])
+_ARROW = [pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
+
+
 def extract_text(pages: DataFrame, min_pages: int = 10, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
-    """Adds ``text``, the main text of each page, and ``n_chars``.
+    """Puts ``text``, the main text of each page, and ``n_chars`` in the place of its
+    source.
 
     Subtrees of elements are hashed and counted per host. Those that recur on
     ``min_pages`` or more different pages of a host are its template and are cut
@@ -184,28 +246,44 @@ def extract_text(pages: DataFrame, min_pages: int = 10, page_id: str = "page_id"
     adverts, forms, comments and the like go on every page, since a host may have
     too few pages to show its template.
 
-    ``page_id`` must be unique. A null or empty page has empty text; a null url
-    is a host of its own. Columns ``text`` and ``n_chars`` are replaced.
+    Pages are parsed once; their text blocks are written below
+    ``spark.checkpoint.dir`` and only these are joined with the templates. Parsing
+    takes time in proportion to a page's length.
+
+    A null or empty page has empty text; pages without url form one host. A page
+    without ``page_id`` keeps its site's template. Repeated rows stay. An empty
+    table gives an empty table. Columns ``text`` and ``n_chars`` are replaced.
     """
+    kept = [f for f in pages.schema if f.name not in ("text", "n_chars", source)]
 
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests = [subtree_digests(p.as_py() or "") for p in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(digests, pa.list_(pa.int64()))], names=["page_id", "host", "content", "subtrees"])
-
-    found_schema = T.StructType([T.StructField("page_id", pages.schema[page_id].dataType), T.StructField("host", T.StringType()), T.StructField("content", T.LongType()), T.StructField("subtrees", T.ArrayType(T.LongType()))])
-    found = pages.select(F.col(page_id).alias("page_id"), _host(url).alias("host"), F.xxhash64(source).alias("content"), source).mapInArrow(subtrees, found_schema)
-    found = found.select("page_id", "host", "content", F.explode("subtrees").alias("subtree"))
-    recurring = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count().where(F.col("count") >= min_pages).select("host", "subtree")
-    templates = found.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
-    kept = [f for f in pages.schema if f.name not in ("text", "n_chars")]
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = [page_text(p.as_py() or "") for p in batch.column("__source")]
+            columns = zip(*((p.blocks, p.subtrees, p.first, p.last) for p in found), strict=True) if found else [[]] * 4
+            arrays = [pa.array(c, kind) for c, kind in zip(columns, _ARROW, strict=True)]
+            names = [*(f.name for f in kept), "__host", "__content"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *arrays], names=[*names, *_PARSED.names])
+
+    about = [_host(url).alias("__host"), F.xxhash64(source).alias("__content")]
+    inputs = pages.select(*(F.col(f"`{f.name}`") for f in kept), *about, F.col(source).alias("__source"))
+    schema = T.StructType([*kept, T.StructField("__host", T.StringType()), T.StructField("__content", T.LongType()), *_PARSED])
+    path = os.path.join(job_dir(pages.sparkSession, "page-text"), "blocks")
+    inputs.mapInArrow(read, schema).write.option("compression", "zstd").parquet(path)
+    parsed = pages.sparkSession.read.schema(schema).parquet(path)
+
+    found = parsed.select(F.col(page_id).alias("__page"), "__host", "__content", F.explode("__subtrees").alias("subtree"))
+    recurring = found.select("__host", "subtree", "__content").distinct().groupBy("__host", "subtree").count().where(F.col("count") >= min_pages)
+    # A subtree of a very large host would meet all its pages in one task. Repeated this
+    # often, the recurring subtrees are still no more than the found ones.
+    part = F.pmod(F.xxhash64("__page"), F.lit(min_pages))
+    recurring = recurring.select("__host", "subtree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(min_pages - 1).cast("long"))).alias("part"))
+    templates = found.withColumn("part", part).join(recurring, ["__host", "subtree", "part"]).groupBy("__page").agg(F.collect_set("subtree").alias("__template"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch.column("__source"), batch.column("__template"), strict=True)
-            texts = [main_text(page.as_py() or "", frozenset(template.as_py() or ())) for page, template in both]
+            pages = zip(*(batch.column(n).to_pylist() for n in (*_PARSED.names, "__template")), strict=True)
+            texts = [without_template(PageText(*page), frozenset(template or ())) for *page, template in pages]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(texts, pa.string())], names=[*(f.name for f in kept), "text"])
 
-    inputs = pages.select(*(F.col(f"`{f.name}`") for f in kept), F.col(source).alias("__source"))
-    joined = inputs.join(templates.select(F.col("page_id").alias("__page"), F.col("template").alias("__template")), F.col(page_id) == F.col("__page"), "left")
-    return joined.mapInArrow(extract, T.StructType([*kept, T.StructField("text", T.StringType())])).withColumn("n_chars", F.char_length("text").cast("long"))
+    joined = parsed.drop("__host", "__content").join(templates, F.col(page_id) == F.col("__page"), "left").drop("__page")
+    return joined.mapInArrow(cut, T.StructType([*kept, T.StructField("text", T.StringType())])).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -7,12 +7,14 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import pytest
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -273,3 +275,31 @@ def test_main_text_of_pages(spark):
 def test_main_text_inside_a_marked_wrapper(wrapper):
     page = "<nav>menu</nav><article><p>Story</p><div class='comments'><article>nice</article></div></article><aside>more</aside>"
     assert html_text.main_text(wrapper.format(page)) == html_text.main_text(page) == "Story"
+
+
+def test_main_text_without_main_element():
+    assert html_text.main_text("<div class='content with-sidebar'><p>Story</p></div>") == "Story"
+    assert html_text.main_text("<header>Site name</header><div>Story</div><div class='comments'><article>A long comment</article></div>") == "Story"
+    assert html_text.main_text("<article>Teaser</article><div class='layout has-sidebar'><article>A longer story</article></div>") == "Teaser\nA longer story"
+    assert html_text.main_text("<article><header><h1>Title</h1></header>Story</article>") == "Title\nStory"
+    assert html_text.main_text("<nav>menu</nav>") == ""
+
+
+def test_broken_markup_takes_linear_time():
+    def seconds(n: int) -> float:
+        start = time.perf_counter()
+        assert html_text.main_text("<i><div>" + "<b>" * n + "x" + "</i>" * n + "<div>" * n) == "x"
+        return time.perf_counter() - start
+
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
+def test_page_text_keeps_other_columns_and_odd_rows(spark):
+    rows = [(1, "http://a.example/", "<p>One", 7, "x"), (1, "http://a.example/", "<p>One", 7, "x"), (None, None, "<p>Two", 8, None), (3, "", "", None, "y")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int, subtree string")
+    texts = html_text.extract_text(pages)
+    assert texts.columns == ["page_id", "url", "subtree", "text", "n_chars"]
+    assert sorted(map(str, texts.select("page_id", "subtree", "text", "n_chars").collect())) == sorted(
+        map(str, [Row(page_id=i, subtree=s, text=t, n_chars=len(t)) for i, s, t in [(1, "x", "One"), (1, "x", "One"), (None, None, "Two"), (3, "y", "")]])
+    )
+    assert html_text.extract_text(pages.where("false")).count() == 0
