@@ -285,5 +285,8 @@ def extract_text(pages: DataFrame, min_pages: int = 10, page_id: str = "page_id"
             texts = [without_template(PageText(*page), frozenset(template or ())) for *page, template in pages]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(texts, pa.string())], names=[*(f.name for f in kept), "text"])
 
-    joined = parsed.drop("__host", "__content").join(templates, F.col(page_id) == F.col("__page"), "left").drop("__page")
-    return joined.mapInArrow(cut, T.StructType([*kept, T.StructField("text", T.StringType())])).withColumn("n_chars", F.char_length("text").cast("long"))
+    # Only pages with such subtrees can hold a template; the others aren't shuffled.
+    blocks, some = parsed.drop("__host", "__content"), F.size("__subtrees") > 0
+    joined = blocks.where(some).join(templates, F.col(page_id) == F.col("__page"), "left").drop("__page")
+    every = joined.union(blocks.where(~some).withColumn("__template", F.lit(None).cast("array<bigint>")))
+    return every.mapInArrow(cut, T.StructType([*kept, T.StructField("text", T.StringType())])).withColumn("n_chars", F.char_length("text").cast("long"))
