@@ -15,8 +15,9 @@ def trim_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')"
 
 
-def staged_cte(source: str = "listens") -> str:
-    """CTEs ``valid`` and ``staged`` over the raw view ``source``."""
+def staged_cte(source: str = "listens", more: str = "") -> str:
+    """CTEs ``valid`` and ``staged`` over the raw view ``source``; ``more`` adds
+    columns, such as ``n``, the number of a copy."""
     # listened_at is turned into a plain UTC timestamp once, in ``valid``.
     utc = "listened_at"
     ts = f"strftime({utc}, '%Y-%m-%d %H:%M:%S.%f')"
@@ -48,7 +49,7 @@ staged AS (
          release_mbid, recording_msid, recording_mbid, track_name, tags,
          CAST({utc} AS DATE) AS listen_date,
          CAST(hour({utc}) AS BIGINT) AS listen_hour,
-         CAST(minute({utc}) AS BIGINT) AS listen_minute
+         CAST(minute({utc}) AS BIGINT) AS listen_minute{more and ', ' + more}
   FROM numbered
 )"""
 
@@ -111,8 +112,8 @@ def with_star(select: str, source: str = "listens") -> str:
     return "WITH " + star_ctes(source) + "\n" + select
 
 
-def with_staged(select: str, source: str = "listens") -> str:
-    return "WITH " + staged_cte(source) + "\n" + select
+def with_staged(select: str, source: str = "listens", more: str = "") -> str:
+    return "WITH " + staged_cte(source, more) + "\n" + select
 
 
 # The denormalized listens: every fact row with its six dimensions.
