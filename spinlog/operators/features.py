@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinlog.operators.heavy_keys import join_spread
 from spinlog.operators.ranking import ordered_positions, top_rows
 from spinlog.operators.star import Star
 
@@ -160,25 +161,25 @@ def class_balance(training: DataFrame) -> DataFrame:
     )
 
 
-def join_group_total(df: DataFrame, key: str, out: str) -> DataFrame:
-    """Attach the sum of listen_count over all rows sharing ``key``.
+def join_group_total(df: DataFrame, training: DataFrame, key: str, out: str) -> DataFrame:
+    """Attach the sum of listen_count over all rows of ``training`` sharing ``key``.
 
     A grouped sum joined back (not a window), so a hot key is pre-combined
-    map-side and the join can be broadcast or split by the adaptive planner.
+    map-side, and the rows of the most frequent keys are spread over tasks.
     A NULL key gets a NULL total.
     """
-    totals = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("listen_count").cast("long").alias(out))
-    return df.join(totals, key, "left")
+    totals = training.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("listen_count").cast("long").alias(out), F.count(F.lit(1)).alias("_rows"))
+    return join_spread(df, totals, key, "_rows")
 
 
 def popularity_features(training: DataFrame) -> DataFrame:
-    """Training rows with the label and track, artist and user listen totals."""
-    cols = training.columns
+    """Training rows with the label and track, artist and user listen totals.
+
+    ``training`` is read once for every total, so it had better be a stored table."""
     out = label_repeats(training)
-    out = join_group_total(out, "track_id", "track_total_listens")
-    out = join_group_total(out, "artist_id", "artist_total_listens")
-    out = join_group_total(out, "user_name", "user_total_listens")
-    return out.select(*cols, "repeated_listen", "track_total_listens", "artist_total_listens", "user_total_listens")
+    for key, total in TOTALS.items():
+        out = join_group_total(out, training, key, total)
+    return out.select(*training.columns, "repeated_listen", *TOTALS.values())
 
 
 # Inputs whose values come from a fixed set: weekday names and day parts.

@@ -54,8 +54,15 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.class_balance(training_dataset(spark, data_dir))
 
 
+def _written_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows as a stored table, for jobs that read them several times."""
+    path = stable_job_dir(spark, "training_rows", data_dir)
+    write_table(training_dataset(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
 def popularity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.popularity_features(training_dataset(spark, data_dir))
+    return FT.popularity_features(_written_training(spark, data_dir))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +210,7 @@ def repeat_listen_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with their totals, written once for all that reads them."""
     path = stable_job_dir(spark, "popularity_features", data_dir)
-    write_table(FT.popularity_features(training_dataset(spark, data_dir)), path)
+    write_table(popularity_features(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
