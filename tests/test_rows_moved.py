@@ -20,3 +20,11 @@ def test_counting_tables_numbers_few_copies(spark, scratch):
     assert {r.table_name: r.total_rows for r in counts.collect()} == {
         "staged_listens": 8, "dim_user": 3, "dim_artist": 4, "dim_track": 3, "dim_album": 4, "dim_date": 4, "dim_time": 7, "fact_listening_events": 8,
     }
+
+
+def test_wide_listens_number_copies_once(spark, scratch):
+    raw_frame(spark, edge_rows()).write.parquet(os.path.join(scratch, "listens.parquet"))
+    wide = star_jobs.star_wide_listens(spark, scratch)
+    # Keys with very many copies have a window of their own, also where the items are listed.
+    assert plan(wide).count("row_number") == 1 and plan(wide).count("Window [") == 3
+    assert wide.count() == 8 and wide.select("listen_id").distinct().count() == 8
