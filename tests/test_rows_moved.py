@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from spinlog.operators import models
 from spinlog.plans import star_jobs
 from tests.rows import edge_rows, raw_frame
 
@@ -28,3 +31,19 @@ def test_wide_listens_number_copies_once(spark, scratch):
     # Keys with very many copies have a window of their own, also where the items are listed.
     assert plan(wide).count("row_number") == 1 and plan(wide).count("Window [") == 3
     assert wide.count() == 8 and wide.select("listen_id").distinct().count() == 8
+
+
+def test_no_task_holds_more_training_rows_than_allowed(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_A_TASK", 25)
+    parts = []
+
+    class Forest(models.RandomForestClassifier):
+        def fit(self, data):
+            parts.extend(data.groupBy(F.spark_partition_id()).count().collect())
+            assert not self.getCacheNodeIds()
+            return super().fit(data)
+
+    monkeypatch.setattr(models, "RandomForestClassifier", Forest)
+    rows = spark.range(100, numPartitions=1).select(F.array(F.col("id").cast("double")).alias("features"), (F.col("id") % 2).alias("repeated_listen"))
+    models.fit_random_forest(rows, trees=2, depth=2)
+    assert sum(r["count"] for r in parts) == 100 and max(r["count"] for r in parts) <= 26
