@@ -66,7 +66,7 @@ def popularity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.category_codes(training_dataset(spark, data_dir))
+    return FT.category_codes(_written_training(spark, data_dir))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from spinlog.operators import models
-from spinlog.plans import star_jobs
+from spinlog.plans import model_jobs, star_jobs
 from tests.rows import edge_rows, raw_frame
 
 
@@ -47,3 +47,9 @@ def test_no_task_holds_more_training_rows_than_allowed(spark, monkeypatch):
     rows = spark.range(100, numPartitions=1).select(F.array(F.col("id").cast("double")).alias("features"), (F.col("id") % 2).alias("repeated_listen"))
     models.fit_random_forest(rows, trees=2, depth=2)
     assert sum(r["count"] for r in parts) == 100 and max(r["count"] for r in parts) <= 26
+
+
+def test_category_codes_read_stored_training_rows(spark, scratch):
+    raw_frame(spark, edge_rows()).write.parquet(os.path.join(scratch, "listens.parquet"))
+    files = model_jobs.category_codes(spark, scratch).inputFiles()
+    assert files and all("/training_rows/" in f for f in files)
