@@ -141,7 +141,7 @@ def test_lines_of_earlier_documents_go(spark, nothing):
 def test_short_lines_of_earlier_documents_go_if_equal(spark):
     texts = ["All rights reserved.\n\none\none\n \ntwo", "own\n\nAll rights reserved.\n \nAll rights reserved", "two\n\n\nTwo"]
     rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.text, r.dropped_lines) for r in rows} == {0: ("All rights reserved.\n\none\n \ntwo", 1), 1: ("own\n\n \nAll rights reserved", 1), 2: ("\n\nTwo", 1)}
+    assert {r.doc_id: (r.text, r.dropped_lines) for r in rows} == {0: ("All rights reserved.\n\none\n \ntwo", 1), 1: ("own\n\n ", 2), 2: ("\n\nTwo", 1)}
 
 
 def test_long_lines_with_changed_words_and_edits_in_any_script_go(spark):
@@ -151,6 +151,30 @@ def test_long_lines_with_changed_words_and_edits_in_any_script_go(spark):
     assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "own", 2: "mine", 3: texts[3]}
 
 
+def test_every_line_within_its_edits_is_found(spark):
+    """Against all pairs, on lines of 15 to 45 characters and on long ones of many words."""
+    r, lines = random.Random(12), []
+    for i in range(60):
+        line = prose(300 + i, 60)[: 15 + i // 2]
+        cut = r.sample(range(1, len(line) - 1), 2)
+        lines += [line, line[: cut[0]] + "#" + line[cut[0] + 1 :], "".join(c for j, c in enumerate(line) if j not in cut)]
+    for i in range(5):
+        words = prose(400 + i, 31).split(" ")
+        lines += [" ".join(words), " ".join(words[:7]) + "".join(words[7:9]) + " " + " ".join(words[9:20]) + "".join(words[20:22]) + " " + " ".join(words[22:])]
+    batch = pa.record_batch({"id": list(range(len(lines))), "line_text": lines})
+    keys = {}
+    for texts in text_slices(batch.column(1)):
+        for value, line in zip(*(x.tolist() for x in line_dedup.line_keys(texts, 2)), strict=True):
+            keys.setdefault(line + texts.first_row, set()).add(value)
+    pairs = [(i, j, max(len(lines[i]), len(lines[j])) // 20) for i in range(len(lines)) for j in range(i) if abs(len(lines[i]) - len(lines[j])) <= 2]
+    close = [(i, j) for i, j, most in pairs if distance(lines[i], lines[j]) <= min(2, most)]
+    assert len(close) > 60 and all(line_dedup.same_line(lines[i], lines[j]) and keys[i] & keys[j] for i, j in close)
+    assert min(len(lines[i]) for i, _ in close) < 25
+    short = "Read the licence before use"
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame([(0, short), (1, f"own\n{short}.")], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: short, 1: "own"}
+
+
 def test_lines_with_other_numbers_are_other_lines(spark):
     texts = [f"{prose(63, 9)} on day {day}" for day in (1, 2, 12)]
     rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
