@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from spinlog.operators import models
+from spinlog.operators import models, plays
+from spinlog.operators.staging import stage_listen_rows
 from spinlog.plans import model_jobs, star_jobs
 from tests.rows import edge_rows, raw_frame
 
@@ -53,3 +54,9 @@ def test_category_codes_read_stored_training_rows(spark, scratch):
     raw_frame(spark, edge_rows()).write.parquet(os.path.join(scratch, "listens.parquet"))
     files = model_jobs.category_codes(spark, scratch).inputFiles()
     assert files and all("/training_rows/" in f for f in files)
+
+
+def test_plays_are_combined_once(spark):
+    rows = plays.unique_plays(stage_listen_rows(raw_frame(spark, edge_rows())))
+    # Only runs at the edge of a day are grouped again.
+    assert plan(rows).count("Aggregate [") == 1
