@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from spinlog.operators import models, plays
+from spinlog.operators import catalogue, models, plays
+from spinlog.operators.heavy_keys import join_spread
 from spinlog.operators.staging import stage_listen_rows
 from spinlog.plans import model_jobs, star_jobs
 from tests.rows import edge_rows, raw_frame
@@ -60,3 +61,19 @@ def test_plays_are_combined_once(spark):
     rows = plays.unique_plays(stage_listen_rows(raw_frame(spark, edge_rows())))
     # Only runs at the edge of a day are grouped again.
     assert plan(rows).count("Aggregate [") == 1
+
+
+def test_only_listens_that_lack_an_id_look_for_it(spark, monkeypatch):
+    moved = []
+
+    def join(rows, *args):
+        moved.append(rows.count())
+        return join_spread(rows, *args)
+
+    monkeypatch.setattr(catalogue, "join_spread", join)
+    columns = ", ".join(f"{c} string" for pair in catalogue.ID_PAIRS for c in pair)
+    full = ("r", "R", "l", "L", "a", "A")
+    rows = [full, full, ("r", None, "l", "L", "a", ""), (None,) * 6]
+    done = catalogue.complete_catalogue_ids(spark.createDataFrame(rows, columns))
+    assert moved == [1, 1, 1]
+    assert sorted(map(str, (tuple(r) for r in done.collect()))) == sorted(map(str, [(*full, 0), (*full, 0), (*full, 2), (None,) * 6 + (0,)]))
