@@ -175,6 +175,14 @@ def test_every_line_within_its_edits_is_found(spark):
     assert {r.doc_id: r.text for r in rows} == {0: short, 1: "own"}
 
 
+def test_marks_keep_every_line_that_shares_a_key(spark):
+    r = random.Random(13)
+    ids = [r.randrange(-(1 << 63), 1 << 63) for _ in range(400)] + [0, -1, 63, 64]
+    marks = line_dedup._marks(spark.createDataFrame([(i,) for i in ids[::2]], "id long"))
+    kept = next(line_dedup._marked(type("Broadcast", (), {"value": marks}))(iter([pa.record_batch({"id": ids})])))
+    assert set(ids[::2]) <= set(kept.column(0).to_pylist()) and kept.num_rows < 210
+
+
 def test_lines_with_other_numbers_are_other_lines(spark):
     texts = [f"{prose(63, 9)} on day {day}" for day in (1, 2, 12)]
     rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
