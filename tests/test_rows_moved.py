@@ -51,6 +51,29 @@ def test_no_task_holds_more_training_rows_than_allowed(spark, monkeypatch):
     assert sum(r["count"] for r in parts) == 100 and max(r["count"] for r in parts) <= 26
 
 
+def test_rows_of_one_file_block_are_spread_too(spark, scratch, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_A_TASK", 25)
+    counts = []
+
+    class Forest(models.RandomForestClassifier):
+        def fit(self, data):
+            counts.extend(r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(data)
+
+    monkeypatch.setattr(models, "RandomForestClassifier", Forest)
+    rows = spark.range(100, numPartitions=1).select(F.array(F.col("id").cast("double")).alias("features"), (F.col("id") % 2).alias("repeated_listen"))
+    rows.write.parquet(scratch + "/rows")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100b")
+    try:
+        stored = spark.read.parquet(scratch + "/rows")
+        assert stored.rdd.getNumPartitions() > 4
+        models.fit_random_forest(stored, trees=2, depth=2)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sum(counts) == 100 and max(counts) <= 26
+
+
 def test_category_codes_read_stored_training_rows(spark, scratch):
     raw_frame(spark, edge_rows()).write.parquet(os.path.join(scratch, "listens.parquet"))
     files = model_jobs.category_codes(spark, scratch).inputFiles()
