@@ -89,16 +89,22 @@ def _training_and_encoders(spark: SparkSession, data_dir: str) -> tuple[DataFram
     """The training set of this input and the codes and totals of its values,
     written once. A model must be asked with the encoders it was fitted with."""
     root = _model_root(spark, data_dir)
-    training = _kept(spark, os.path.join(root, "training"), lambda: training_dataset(spark, data_dir))
+    training = _kept(spark, os.path.join(root, "training"), lambda: training_dataset(spark, data_dir).select(*FT.ENCODED_COLUMNS))
     return training, _kept(spark, os.path.join(root, "encoders"), lambda: FT.encoders(training))
 
 
 def _split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Feature rows with ``is_test``, written once per input (keyed by the
-    folder and a content fingerprint of its listens) and read back by every
-    model query, so both models and their reports see the same split."""
-    path = os.path.join(_model_root(spark, data_dir), f"split_seed_{seed}")
-    return _kept(spark, path, lambda: FT.stratified_split(FT.feature_vectors(*_training_and_encoders(spark, data_dir)), 0.2, seed))
+    """Feature rows with ``is_test``. The rows are written once per input (keyed
+    by the folder and a content fingerprint of its listens) and read back by every
+    model query; a seed always splits them alike, so both models and their reports
+    see the same split."""
+
+    def vectors() -> DataFrame:
+        # Which rows a tree samples depends on their order.
+        rows = FT.feature_vectors(*_training_and_encoders(spark, data_dir))
+        return rows.sortWithinPartitions("repeated_listen", *FT.ROW_KEY_COLUMNS)
+
+    return FT.stratified_split(_kept(spark, os.path.join(_model_root(spark, data_dir), "vectors"), vectors), 0.2, seed)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +116,7 @@ MODEL_CLASSES = {"logistic_regression": LogisticRegressionModel, "random_forest"
 
 # Part of the key of kept splits and models; raise it when the features, the
 # split or the model settings change, so older results are not reused.
-MODEL_FORMAT = 2
+MODEL_FORMAT = 3
 
 
 def _model_root(spark: SparkSession, data_dir: str) -> str:

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from spinlog.operators import catalogue, models, plays
+from spinlog.operators import catalogue, features, models, plays
 from spinlog.operators.heavy_keys import join_spread
+from spinlog.operators.ranking import ordered_positions
 from spinlog.operators.staging import stage_listen_rows
 from spinlog.plans import model_jobs, star_jobs
 from tests.rows import edge_rows, raw_frame
@@ -100,3 +101,19 @@ def test_only_listens_that_lack_an_id_look_for_it(spark, monkeypatch):
     done = catalogue.complete_catalogue_ids(spark.createDataFrame(rows, columns))
     assert moved == [1, 1, 1]
     assert sorted(map(str, (tuple(r) for r in done.collect()))) == sorted(map(str, [(*full, 0), (*full, 0), (*full, 2), (None,) * 6 + (0,)]))
+
+
+def test_split_sorts_only_rows_at_the_border(spark, monkeypatch):
+    moved = []
+
+    def positions(rows, *args, **options):
+        moved.append(rows.count())
+        return ordered_positions(rows, *args, **options)
+
+    monkeypatch.setattr(features, "ordered_positions", positions)
+    keys = [F.lit("x").alias(c) for c in features.ROW_KEY_COLUMNS[1:]]
+    # 1,000 listeners with one row each, and one listener with ten equal rows.
+    rows = spark.range(1010).select(F.least("id", F.lit(1000)).cast("string").alias("user_name"), *keys, (F.col("id") >= 1000).cast("int").alias("repeated_listen"))
+    split = features.stratified_split(rows, 0.2, 42)
+    assert {(r[0], r[1]): r[2] for r in split.groupBy("repeated_listen", "is_test").count().collect()} == {(0, True): 200, (0, False): 800, (1, True): 2, (1, False): 8}
+    assert len(moved) == 1 and moved[0] < 30
