@@ -117,3 +117,21 @@ def test_split_sorts_only_rows_at_the_border(spark, monkeypatch):
     split = features.stratified_split(rows, 0.2, 42)
     assert {(r[0], r[1]): r[2] for r in split.groupBy("repeated_listen", "is_test").count().collect()} == {(0, True): 200, (0, False): 800, (1, True): 2, (1, False): 8}
     assert len(moved) == 1 and moved[0] < 30
+
+
+def test_totals_of_tracks_and_artists_move_rows_once(spark, monkeypatch):
+    moved = []
+
+    def join(rows, *args):
+        moved.append(rows.count())
+        return join_spread(rows, *args)
+
+    monkeypatch.setattr(features, "join_spread", join)
+    texts = [F.lit("x").alias(c) for c in features.TRAINING_GROUP_COLUMNS if c not in ("user_name", "track_id", "artist_id")]
+    rows = spark.range(30).select(
+        F.col("id").cast("string").alias("user_name"), (F.col("id") % 2).cast("string").alias("track_id"), F.when(F.col("id") % 2 == 0, "a").alias("artist_id"), *texts, F.lit(2).alias("listen_count")
+    )
+    found = features.popularity_features(rows).select("track_id", *features.TOTALS.values()).distinct().collect()
+    assert sorted(map(tuple, found), key=str) == [("0", 30, 30, 2), ("1", 30, None, 2)]
+    # Two pairs look for both totals; the rows for those of their pair and listener.
+    assert moved == [2, 2, 30, 30]
