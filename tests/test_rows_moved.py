@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from spinlog.operators import catalogue, features, models, plays
+from spinlog.operators import catalogue, features, models, plays, staging
 from spinlog.operators.heavy_keys import join_spread
+from spinlog.operators.key_marks import part_by_marks
 from spinlog.operators.ranking import ordered_positions
 from spinlog.operators.staging import stage_listen_rows
 from spinlog.plans import model_jobs, star_jobs
@@ -135,3 +136,30 @@ def test_totals_of_tracks_and_artists_move_rows_once(spark, monkeypatch):
     assert sorted(map(tuple, found), key=str) == [("0", 30, 30, 2), ("1", 30, None, 2)]
     # Two pairs look for both totals; the rows for those of their pair and listener.
     assert moved == [2, 2, 30, 30]
+
+
+def test_only_rows_with_a_marked_key_are_picked(spark):
+    rows = spark.range(2000).select("id", F.when(F.col("id") > 0, F.xxhash64("id")).alias("key"))
+    near, far = part_by_marks(rows, rows.where("id % 100 = 0").select("key"), "key")
+    assert near.columns == far.columns == ["id", "key"]
+    picked = {r.id for r in near.collect()}
+    assert {*range(100, 2000, 100)} <= picked and 0 not in picked and len(picked) < 30
+    assert {r.id for r in far.collect()} == {*range(2000)} - picked
+    # A bitmap that is full picks all keys, so none is lost.
+    assert part_by_marks(rows, rows.select("key"), "key", bits=6)[0].count() == 1999
+
+
+def test_listens_without_copies_are_numbered_in_place(spark, monkeypatch):
+    parts = []
+
+    def part(*args):
+        parts.extend(part_by_marks(*args))
+        return parts
+
+    monkeypatch.setattr(staging, "part_by_marks", part)
+    one = {"listened_at": F.timestamp_seconds("id"), "user_name": F.lit("u"), "recording_msid": F.lit("r"), "track_name": F.lit("t"), "artist_name": F.lit("a")}
+    rows = spark.range(1000).union(spark.range(5))
+    rows = rows.select(*[one.get(c, F.lit(None).cast("string")).alias(c) for c in staging.RAW_LISTEN_COLUMNS])
+    numbered = staging.number_copies(rows).groupBy("copy_number").count().collect()
+    assert sorted(map(tuple, numbered)) == [(1, 1000), (2, 5)]
+    assert parts[0].count() == 10 and parts[1].count() == 995
