@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.operators import star as S
+from spinlog.operators.key_marks import part_by_marks
 from spinlog.operators.staging import (
     LISTEN_KEY_COLUMNS,
     STAGED_COLUMNS,
@@ -50,6 +51,13 @@ def batch_fingerprint(raw: DataFrame) -> str:
     return f"{row.n}-{row.s}"
 
 
+def _part_by_key(staged: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged listens that may share a natural key with the batch, and the others."""
+    key = F.xxhash64(*LISTEN_KEY_COLUMNS)
+    near, far = part_by_marks(staged.withColumn("_key", key), batch.select(key.alias("_key")), "_key")
+    return near.drop("_key"), far.drop("_key")
+
+
 class ListenStore:
     """A star kept as committed versions under ``root``."""
 
@@ -143,30 +151,21 @@ class ListenStore:
 
         target = self.version_dir(version + 1)
         new_rows = stage_listen_rows(new_raw)
-        touched = new_rows.select(*LISTEN_KEY_COLUMNS).distinct()
-        old_touched = old_staged.join(touched, LISTEN_KEY_COLUMNS, "left_semi")
+        near, _ = _part_by_key(old_staged, new_rows)
+        old_touched = near.join(new_rows.select(*LISTEN_KEY_COLUMNS).distinct(), LISTEN_KEY_COLUMNS, "left_semi")
         # The renumbered rows (new listens and the stored copies they share a
         # key with) are written once; every table below reads them back.
         delta_path = os.path.join(target, "_renumbered")
-        write_table(
-            derive_time_parts(
-                assign_listen_id(number_copies(old_touched.select(*RAW_LISTEN_COLUMNS).unionByName(new_rows)))
-            )
-            .select(*STAGED_COLUMNS)
-            .withColumn("_replaces", F.lit(False))
-            .unionByName(old_touched.select(*STAGED_COLUMNS).withColumn("_replaces", F.lit(True))),
-            delta_path,
-        )
-        delta_rows = self.spark.read.parquet(delta_path)
-        renumbered = delta_rows.filter(~F.col("_replaces")).drop("_replaces")
-        replaced_ids = delta_rows.filter(F.col("_replaces")).select("listen_id")
-        kept = old_staged.join(replaced_ids, "listen_id", "left_anti").select(*STAGED_COLUMNS)
-        staged = kept.unionByName(renumbered)
-        fact = old.fact.join(replaced_ids, "listen_id", "left_anti").unionByName(S.fact_listening_events(renumbered))
+        both = old_touched.select(*RAW_LISTEN_COLUMNS).unionByName(new_rows)
+        write_table(derive_time_parts(assign_listen_id(number_copies(both))).select(*STAGED_COLUMNS), delta_path)
+        renumbered = self.spark.read.parquet(delta_path)
+        near, far = _part_by_key(old_staged, renumbered)
+        kept = near.join(renumbered.select(*LISTEN_KEY_COLUMNS).distinct(), LISTEN_KEY_COLUMNS, "left_anti")
+        staged_path = os.path.join(target, STAGED_TABLE)
+        write_table(far.unionByName(kept).unionByName(renumbered).select(*STAGED_COLUMNS), staged_path)
 
         delta = S.star_from_staged(renumbered)
         tables = {
-            STAGED_TABLE: staged,
             "dim_user": old.dim_user.unionByName(delta.dim_user).distinct(),
             "dim_artist": S.first_by(old.dim_artist.unionByName(delta.dim_artist), "artist_id", ["artist_name", "artist_mbids"]),
             "dim_track": S.first_by(
@@ -177,7 +176,7 @@ class ListenStore:
             "dim_album": S.first_by(old.dim_album.unionByName(delta.dim_album), "album_id", ["release_name", "artist_name"]),
             "dim_date": old.dim_date.unionByName(delta.dim_date).distinct(),
             "dim_time": old.dim_time.unionByName(delta.dim_time).distinct(),
-            "fact_listening_events": fact,
+            "fact_listening_events": S.fact_listening_events(self.spark.read.parquet(staged_path)),
         }
         write_all(tables, target)
         self._commit(version + 1, "merge", batch_id)

@@ -11,7 +11,7 @@ from spinlog.operators.heavy_keys import join_spread
 from spinlog.operators.key_marks import part_by_marks
 from spinlog.operators.ranking import ordered_positions
 from spinlog.operators.staging import stage_listen_rows
-from spinlog.plans import model_jobs, star_jobs
+from spinlog.plans import merge, model_jobs, star_jobs
 from tests.rows import edge_rows, raw_frame
 
 
@@ -163,3 +163,22 @@ def test_listens_without_copies_are_numbered_in_place(spark, monkeypatch):
     numbered = staging.number_copies(rows).groupBy("copy_number").count().collect()
     assert sorted(map(tuple, numbered)) == [(1, 1000), (2, 5)]
     assert parts[0].count() == 10 and parts[1].count() == 995
+
+
+def test_merge_leaves_listens_without_new_copies_in_place(spark, scratch, monkeypatch):
+    near = []
+
+    def part(*args):
+        parts = part_by_marks(*args)
+        near.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(merge, "part_by_marks", part)
+    one = edge_rows()[0]
+    store = merge.ListenStore(spark, scratch)
+    store.rebuild(raw_frame(spark, [{**one, "user_name": f"user {i}"} for i in range(200)]))
+    merged = store.merge(raw_frame(spark, [{**one, "user_name": "user 7"}, {**one, "user_name": "new"}]))
+    # Copies of one listen of 200; another may share its mark.
+    assert len(near) == 2 and max(near) <= 3
+    assert merged.fact.count() == store.staged().count() == 202
+    assert merged.fact.select("listen_id").distinct().count() == 202
