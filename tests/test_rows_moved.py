@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -182,3 +183,11 @@ def test_merge_leaves_listens_without_new_copies_in_place(spark, scratch, monkey
     assert len(near) == 2 and max(near) <= 3
     assert merged.fact.count() == store.staged().count() == 202
     assert merged.fact.select("listen_id").distinct().count() == 202
+
+
+def test_recommendations_read_one_row_for_repeated_plays(spark, scratch):
+    one = edge_rows()[0]
+    plays = [{**one, "listened_at": one["listened_at"] + timedelta(hours=i)} for i in range(10)]
+    raw_frame(spark, plays).write.parquet(os.path.join(scratch, "listens.parquet"))
+    rows = model_jobs._stored_popularity(spark, scratch).collect()
+    assert [(r.listen_count, *(r[c] for c in features.TOTALS.values())) for r in rows] == [(10, 10, 10, 10)]
